@@ -32,6 +32,8 @@ from tabscore.spec import FeatureSpec
 
 _QUOTED_SPECIAL = r':\s*"[+-]?(?:NaN|Infinity|INF)"'
 _JSON_SPACE = " \t\n\r"
+# ISO-8601 with microseconds and the zone offset ("Z" for UTC).
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def body_text(value: Column | str) -> Column:
@@ -61,9 +63,9 @@ def encode_json(columns: Sequence[Column | str]) -> Column:
 
     Nulls are written as explicit ``null``; NaN and infinities as the bare tokens
     ``NaN``, ``Infinity`` and ``-Infinity``; timestamps as ISO-8601 text with
-    milliseconds.
+    microseconds, so no precision is lost on the way through a topic.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT})
     special = text.contains('"NaN"') | text.contains('Infinity"')
     return F.when(special, F.regexp_replace(text, r'"(NaN|-?Infinity)"', "$1")).otherwise(text)

@@ -44,6 +44,12 @@ def odd(data_root):
 
 
 def normalize(value):
+    import datetime
+
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
