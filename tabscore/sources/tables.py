@@ -21,6 +21,15 @@ def table_path(table_dir: str, name: str) -> str:
     return posixpath.join(table_dir, f"{name}.parquet")
 
 
+def stream_path(table_dir: str, name: str) -> str:
+    """The table's path as a glob, for file stream sources.
+
+    A file stream source needs a folder or a glob; ``name.parque[t]`` matches
+    exactly the table, whether it is one file or a folder of files.
+    """
+    return posixpath.join(table_dir, f"{name}.parque[t]")
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """Add ``_row_key`` from the file scan's metadata."""
     return df.withColumn(
