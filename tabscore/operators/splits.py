@@ -140,14 +140,14 @@ def stratified_split(df: DataFrame, stratum: Column, fraction: float = 0.2, seed
     by_bucket = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     cum = (bucket_counts.withColumn("cum_after", F.sum("cnt").over(by_bucket))
            .withColumn("cum_before", F.col("cum_after") - F.col("cnt")))
-    cum = cum.join(quotas.withColumnRenamed("stratum", "_stratum"), on="_stratum", how="inner")
+    cum = cum.join(quotas, cum["_stratum"].eqNullSafe(quotas["stratum"]), "inner").drop("stratum")
     # The cut bucket of a stratum: the one where the running count first reaches
     # the quota. A zero quota has none (cut = -1 sends every row offline).
     cuts = (cum.filter((F.col("cum_before") < F.col("quota")) & (F.col("cum_after") >= F.col("quota")))
             .select("_stratum", F.col("_bucket").alias("_cut"),
                     (F.col("quota") - F.col("cum_before")).alias("_need")))
-    cuts = quotas.select(F.col("stratum").alias("_stratum")).join(cuts, "_stratum", "left").select(
-        "_stratum", F.coalesce("_cut", F.lit(-1).cast("bigint")).alias("_cut"),
+    cuts = quotas.join(cuts, quotas["stratum"].eqNullSafe(cuts["_stratum"]), "left").select(
+        F.col("stratum").alias("_stratum"), F.coalesce("_cut", F.lit(-1).cast("bigint")).alias("_cut"),
         F.coalesce("_need", F.lit(0).cast("bigint")).alias("_need"))
 
     joined = rows.join(F.broadcast(cuts), rows["_stratum"].eqNullSafe(cuts["_stratum"]), "inner").drop(cuts["_stratum"])
