@@ -124,8 +124,8 @@ def stratified_split(df: DataFrame, stratum: Column, fraction: float = 0.2, seed
        small shuffle;
     2. quotas per stratum and cumulative counts per bucket on that small table;
        this gives each stratum's cut bucket and how many of its rows still go online;
-    3. every row outside a cut bucket is decided by comparing its bucket with the
-       cut (a broadcast join on a table with one row per stratum);
+    3. that cut table (one row per stratum) is collected and broadcast; every row
+       outside a cut bucket is decided by comparing its bucket with the cut;
     4. rows inside a cut bucket, about 1/65536 of their stratum, are ranked by draw.
     """
     shift = 53 - _BUCKET_BITS
@@ -149,6 +149,10 @@ def stratified_split(df: DataFrame, stratum: Column, fraction: float = 0.2, seed
     cuts = quotas.join(cuts, quotas["stratum"].eqNullSafe(cuts["_stratum"]), "left").select(
         F.col("stratum").alias("_stratum"), F.coalesce("_cut", F.lit(-1).cast("bigint")).alias("_cut"),
         F.coalesce("_need", F.lit(0).cast("bigint")).alias("_need"))
+    # One row per stratum: computed once, then broadcast to the assignment pass.
+    cut_schema = T.StructType([T.StructField("_stratum", rows.schema["_stratum"].dataType),
+                               T.StructField("_cut", T.LongType()), T.StructField("_need", T.LongType())])
+    cuts = df.sparkSession.createDataFrame(cuts.collect(), cut_schema)
 
     joined = rows.join(F.broadcast(cuts), rows["_stratum"].eqNullSafe(cuts["_stratum"]), "inner").drop(cuts["_stratum"])
     decided = joined.filter(F.col("_bucket") != F.col("_cut")).withColumn(

@@ -131,10 +131,12 @@ def report_lines(scores: DataFrame) -> DataFrame:
     """Each run's text report, one row per line: ``run_id, line_no, line``.
 
     The winner's scores are printed at full precision (shortest round-tripping
-    decimal), every candidate's to four decimals.
+    decimal), every candidate's to four decimals. The winner and the candidate
+    list come from one aggregation per run; a run has one candidate per family,
+    so the collected list is bounded by the number of families.
     """
-    board = leaderboard(scores).select(
-        "run_id", "family", "rank", family_rank(F.col("family")).alias("family_rank"),
+    board = best_points(scores).join(holdout_scores(scores), POINT, "left").select(
+        "run_id", "family", "cv_f1", family_rank(F.col("family")).alias("family_rank"),
         params_text(F.col("family"), F.col("params")).alias("params_text"),
         shortest_text("cv_f1").alias("cv_full"), shortest_text("test_f1").alias("test_full"),
         four_decimals("cv_f1").alias("cv_4"), four_decimals("test_f1").alias("test_4"))
@@ -144,7 +146,7 @@ def report_lines(scores: DataFrame) -> DataFrame:
                  F.lit(", params="), F.col("params_text")).alias("line"))
     winner = F.struct(F.col("family"), F.col("cv_full"), F.col("test_full"), F.col("params_text"))
     per_run = board.groupBy("run_id").agg(
-        F.max_by(winner, -F.col("rank")).alias("w"),
+        F.max_by(winner, F.struct(F.col("cv_f1"), -F.col("family_rank"))).alias("w"),
         F.array_sort(F.collect_list(candidate)).alias("candidates"))
     head = F.array(
         F.concat(F.lit("best_algorithm="), F.col("w.family")),

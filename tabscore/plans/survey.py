@@ -75,13 +75,13 @@ def check_feature_columns(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     columns = survey(spark, table_dir).columns
     roles = read_table(spark, table_dir, ROLES)
-    report = roles.select("column_name", "role",
+    report = roles.select("column_name", "role", F.col("vector_slot").alias("slot"),
                           F.col("column_name").isin(columns).alias("present"))
     absent = [r["column_name"] for r in
-              report.filter(~F.col("present") & (F.col("role") != "label")).orderBy("role_position").collect()]
+              report.filter(~F.col("present") & (F.col("role") != "label")).orderBy("slot").collect()]
     if absent:
         raise MissingColumnsError(absent)
-    return report
+    return report.drop("slot")
 
 
 def null_counts_after_cast(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -185,3 +185,20 @@ def split_survey_offline_online(spark: SparkSession, table_dir: str) -> DataFram
               .agg(F.count(F.lit(1)).alias("rows")))
     counts.write.mode("overwrite").json(f"{run}/class_counts")
     return assigned.select(KEY, SPEC.label, "split")
+
+
+def offline_csv_training_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Clean training rows read back from the offline CSV set, as a training job
+    fed by files would read them.
+
+    Runs the offline/online split (which writes the headed CSV sets), reads the
+    offline set with inferred column types, then reads numbers, adds the label and
+    drops incomplete rows.
+    """
+    from tabscore.sources.csv_sink import read_split_csv
+    from tabscore.sources.workspace import shared_path
+
+    split_survey_offline_online(spark, table_dir).write.format("noop").mode("overwrite").save()
+    offline = read_split_csv(spark, shared_path(spark, "datasets", "survey_offline_online"), splits.OFFLINE,
+                             infer_schema=True)
+    return cleaning.prepare_training(offline, SPEC).select(KEY, *SPEC.features, SPEC.label_output)

@@ -22,9 +22,17 @@ def write_split_csv(df: DataFrame, path: str, split_col: str = "split") -> None:
        .csv(path))
 
 
-def read_split_csv(spark, path: str, split: str, split_col: str = "split") -> DataFrame:
-    """Read back one set written by :func:`write_split_csv`, every column as text."""
+def read_split_csv(spark, path: str, split: str, split_col: str = "split",
+                   infer_schema: bool = False) -> DataFrame:
+    """Read back one set written by :func:`write_split_csv`.
+
+    Without ``infer_schema`` every column is text, exactly as written; with it
+    Spark infers column types first (one extra pass), as a headed CSV export is
+    usually read. Either way the cleaning step reads the known columns as numbers.
+    """
     return (spark.read.option("header", True)
+            .option("inferSchema", infer_schema)
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{path}/{split_col}={split}"))
