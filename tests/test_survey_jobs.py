@@ -17,3 +17,33 @@ def test_job_matches_reference_sql(spark, request, name, folder):
     table_dir = request.getfixturevalue(folder)
     df = getattr(survey, name)(spark, table_dir)
     assert_same_rows(df, reference_sql.load(name), table_dir, ["survey_rows", "feature_roles"])
+
+
+def test_split_sets_round_trip_through_csv(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabscore.sources.csv_sink import read_split_csv
+    from tabscore.sources.workspace import shared_path
+
+    out = survey.split_survey_offline_online(spark, sf001).collect()
+    raw = survey.survey(spark, sf001)
+    assert len(out) == raw.count()
+    assigned = survey.offline_online_assignment(spark, sf001)
+    for side in ("offline", "online"):
+        csv = read_split_csv(spark, shared_path(spark, "datasets", "survey_offline_online"), side)
+        got = csv.withColumn("resp_id", F.col("resp_id").cast("bigint")).select(*raw.columns)
+        want = assigned.filter(F.col("split") == side).select(*raw.columns)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    counts = {r["split"]: r["count"] for r in spark.createDataFrame(out).groupBy("split").count().collect()}
+    assert counts["online"] == -(-len(out) // 5)
+
+
+def test_csv_fed_training_rows_are_the_clean_offline_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabscore.operators import cleaning
+
+    got = survey.offline_csv_training_rows(spark, sf001)
+    offline = survey.offline_online_assignment(spark, sf001).filter(F.col("split") == "offline").drop("split")
+    want = cleaning.prepare_training(offline).select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
