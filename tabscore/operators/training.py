@@ -125,14 +125,6 @@ def check_trainable(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> None:
         raise ValueError(f"{row['bad_value']} rows have an infinite feature value")
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Repartition small inputs so every core takes part in fitting; large inputs
-    already have more partitions than that and are left alone (no shuffle)."""
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
 def evaluate_f1(model, df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> float:
     return float(f1_evaluator(spec).evaluate(model.transform(df)))
 

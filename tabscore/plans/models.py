@@ -15,12 +15,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.operators import cleaning, features, messages, splits, training
-from tabscore.operators.tuning import FAMILY_ORDER
+from tabscore.operators import cleaning, features, splits, training
 from tabscore.plans import survey as survey_jobs
 from tabscore.plans.requests import decode_and_clean_requests
 from tabscore.sources import artifacts
-from tabscore.sources.tables import read_table, table_path
+from tabscore.sources.tables import spread, table_path
 from tabscore.sources.workspace import input_fingerprint, new_run_path, shared_path
 from tabscore.spec import SURVEY_SPEC
 
@@ -84,8 +83,7 @@ def _train_test(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = clean.sparkSession
     parallel = spark.sparkContext.defaultParallelism
     train, test = splits.train_test(clean, 0.2, seed=42)
-    return (training.persist(training.spread(train, parallel)),
-            training.persist(training.spread(test, parallel)))
+    return (training.persist(spread(train, parallel)), training.persist(spread(test, parallel)))
 
 
 def _single_fit(spark: SparkSession, table_dir: str, family: training.Family,
@@ -233,6 +231,8 @@ def model_save_reload(spark: SparkSession, table_dir: str) -> DataFrame:
         test.unpersist()
     path = new_run_path(spark, "models", "save_reload")
     artifacts.save_model(model, path)
+    # Saving again at the same path replaces the model there, as a retrained
+    # model replaces the previous one.
     artifacts.save_model(model, path)
     reloaded = artifacts.load_model(path)
     rows = survey_jobs.prepare_scoring_rows(spark, table_dir)

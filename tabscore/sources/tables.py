@@ -42,6 +42,20 @@ def read_table(spark: SparkSession, table_dir: str, name: str, row_key: bool = F
     return with_row_key(df) if row_key else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a CPU-heavy step (JSON parsing, model fitting) every core.
+
+    A table stored as one row group is scanned by one task. When the frame has
+    fewer partitions than ``min_partitions`` (default: the cluster's cores) it is
+    redistributed round-robin; a large table already has more partitions, and is
+    left as it is, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_csv_table(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
     """A headed CSV file or folder.
 

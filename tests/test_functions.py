@@ -1,7 +1,6 @@
 import json
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from tabscore.functions.json_codec import decode_features, encode_json

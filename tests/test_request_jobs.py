@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabscore.plans import reference_sql, requests
 from tabscore.spec import SURVEY_SPEC
