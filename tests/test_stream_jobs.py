@@ -124,3 +124,14 @@ def test_published_messages_round_trip(spark, sf001):
     got = requests.message_roundtrip(spark, sf001).collect()
     want = cleaning.prepare_scoring(read_table(spark, sf001, "survey_rows")).collect()
     assert multiset(got, FEATURES) == multiset(want, FEATURES)
+
+
+def test_scoring_plan_is_one_narrow_jvm_stage(spark, sf0001, small_model):
+    from tabscore.sources.topics import RECORD_SCHEMA
+
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/score_requests.parquet")
+    plan = scoring.scored_stream(records, small_model)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan
+    optimized = scoring.scored_stream(records, small_model)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json") == 1
