@@ -202,9 +202,28 @@ def tune_family(train: DataFrame, test: DataFrame | None, family: Family, spec:
 
 def compare_models(train: DataFrame, test: DataFrame | None, families: Sequence[Family] = FAMILIES,
                    spec: FeatureSpec = SURVEY_SPEC, num_folds: int = 3, seed: int = 42,
-                   parallelism: int = 2) -> list[CandidateResult]:
-    """Tune each family in turn; test F1 of each refit best point."""
-    return [tune_family(train, test, f, spec, num_folds, seed, parallelism) for f in families]
+                   parallelism: int = 2, concurrent_families: bool = True) -> list[CandidateResult]:
+    """Tune every family and score each refit best point on ``test``.
+
+    The families are independent, so by default their grid searches are submitted
+    from separate driver threads and Spark interleaves their jobs on the cluster;
+    results come back in family order either way.
+    """
+    def tune(f: Family) -> CandidateResult:
+        return tune_family(train, test, f, spec, num_folds, seed, parallelism)
+
+    return map_families(tune, families, concurrent_families)
+
+
+def map_families(fn: Callable[[Family], object], families: Sequence[Family], concurrent: bool = True) -> list:
+    """``fn`` applied to every family, in family order, optionally from one driver
+    thread per family (each thread only submits Spark jobs)."""
+    if not concurrent or len(families) < 2:
+        return [fn(f) for f in families]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(families), thread_name_prefix="tune") as pool:
+        return list(pool.map(fn, families))
 
 
 def choose_best(results: Sequence[CandidateResult]) -> CandidateResult:

@@ -128,9 +128,11 @@ def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
     train, test = _train_test(_clean(spark, table_dir))
     try:
         training.check_trainable(train, SPEC)
+        grids = training.map_families(
+            lambda family: training.cross_validate(train, family, SPEC, parallelism=PARALLELISM)[1],
+            training.FAMILIES)
         rows = []
-        for family in training.FAMILIES:
-            _, scores = training.cross_validate(train, family, SPEC, parallelism=PARALLELISM)
+        for scores in grids:
             best = training.best_index([g.cv_f1 for g in scores])
             rows += [(g.family, g.grid_index, training.settings_text(g.settings), g.cv_f1, g.grid_index == best)
                      for g in scores]
