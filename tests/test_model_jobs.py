@@ -92,3 +92,31 @@ def test_training_saves_a_winner_that_scores_every_clean_row(spark, sf001):
     for r in scored:
         assert abs(sum(r["probability"]) - 1.0) < 1e-9
         assert r["prediction"] == float(max(range(3), key=lambda i: (r["probability"][i], -i)))
+
+
+def test_scaler_in_a_fitted_model_learns_from_its_training_rows_only(spark, sf0001):
+    from tabscore.operators import splits
+
+    clean = survey.clean_training_rows(spark, sf0001)
+    train, test = splits.train_test(clean, 0.2, seed=42)
+    model = training.fit_pipeline(train, training.DECISION_TREE, {"maxDepth": 5, "minInstancesPerNode": 1})
+    scaler = model.stages[1]
+    train_means = train.agg(*[F.avg(c) for c in ("BMI", "MentHlth", "PhysHlth")]).collect()[0]
+    all_means = clean.agg(*[F.avg(c) for c in ("BMI", "MentHlth", "PhysHlth")]).collect()[0]
+    assert list(scaler.mean) == pytest.approx(list(train_means), rel=1e-12)
+    assert list(scaler.mean) != pytest.approx(list(all_means), rel=1e-12)
+
+
+def test_training_refuses_infinite_features_and_bad_labels(spark):
+    from tabscore.spec import SURVEY_SPEC
+
+    cols = list(SURVEY_SPEC.features) + ["label"]
+    row = [0.0] * len(SURVEY_SPEC.features)
+    inf_row = list(row)
+    inf_row[-1] = float("inf")
+    df = spark.createDataFrame([tuple(row + [1.0]), tuple(inf_row + [0.0])], cols)
+    with pytest.raises(ValueError, match="infinite"):
+        training.check_trainable(df)
+    df = spark.createDataFrame([tuple(row + [1.5])], cols)
+    with pytest.raises(ValueError, match="whole number"):
+        training.check_trainable(df)

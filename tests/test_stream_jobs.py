@@ -135,3 +135,15 @@ def test_scoring_plan_is_one_narrow_jvm_stage(spark, sf0001, small_model):
     assert "EvalPython" not in plan
     optimized = scoring.scored_stream(records, small_model)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json") == 1
+
+
+def test_limit_takes_rows_in_table_order(spark, sf0001, tmp_path):
+    topic = Topic("in", folder=str(tmp_path / "topic"))
+    df = read_table(spark, sf0001, "survey_rows")
+    streams.publish_table(df, topic, limit=5)
+    got = [json.loads(r["value"].decode() if isinstance(r["value"], bytearray) else r["value"])
+           for r in topic.read(spark).collect()]
+    want = [json.loads(r["value"]) for r in messages.feature_messages(df.limit(5)).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    derived = df.filter(F.col("resp_id") > 0)
+    streams.publish_table(derived, Topic("in2", folder=str(tmp_path / "topic2")), limit=3)
