@@ -15,4 +15,8 @@ Subpackages:
 
 from tabscore.spec import SURVEY_SPEC, FeatureSpec, MissingColumnsError
 
-__all__ = ["FeatureSpec", "MissingColumnsError", "SURVEY_SPEC"]
+# Bumped whenever a change alters what a training job learns; saved models are
+# keyed by it, so models made by older code are never reused.
+__version__ = "0.2.0"
+
+__all__ = ["FeatureSpec", "MissingColumnsError", "SURVEY_SPEC", "__version__"]

@@ -2,8 +2,9 @@
 tuning, the saved best model and scoring with it.
 
 Training jobs save what they learn under the shared folder, keyed by a digest
-of the input table's files: ``models/<digest>/<rows>/``, with ``model`` (the
-fitted pipeline), ``report`` (text) and ``candidates`` (a table). Scoring jobs
+of the input table's files and of the training configuration:
+``models/<digest>-<config>/<rows>/``, with ``model`` (the fitted pipeline),
+``report`` (text) and ``candidates`` (a table). Scoring jobs
 load the saved model and train it first only when it does not exist yet.
 """
 
@@ -142,9 +143,22 @@ def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, grid_index int, params string, cv_f1 double, is_best boolean")
 
 
+def training_fingerprint() -> str:
+    """Digest of everything that decides what training learns besides the input:
+    library version, feature roles, families and grids, seeds and fractions."""
+    import hashlib
+
+    from tabscore import __version__
+
+    config = (__version__, SPEC, [(f.name, f.grid) for f in training.FAMILIES], 42, 0.2, 3)
+    return hashlib.sha1(repr(config).encode()).hexdigest()[:12]
+
+
 def model_home(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> str:
+    """Registry folder of the best model learned from this table's files with this
+    training configuration."""
     digest = input_fingerprint(spark, table_path(table_dir, survey_jobs.SURVEY))
-    return shared_path(spark, "models", digest, rows)
+    return shared_path(spark, "models", f"{digest}-{training_fingerprint()}", rows)
 
 
 def _labelled_rows(spark: SparkSession, table_dir: str, rows: str) -> DataFrame:

@@ -16,8 +16,12 @@ _UNQUOTED_EMPTY = "\u0000null\u0000"
 
 def write_split_csv(df: DataFrame, path: str, split_col: str = "split") -> None:
     """Write one headed CSV folder per value of ``split_col`` (``<path>/<split_col>=<value>``),
-    replacing earlier output at ``path``. The split column itself is not repeated
-    inside the files."""
+    replacing earlier sets written at ``path`` (anything else there makes it fail).
+    The split column itself is not repeated inside the files."""
+    from tabscore.sources.artifacts import replaceable
+
+    if not replaceable(df.sparkSession, path, "_SUCCESS"):
+        raise FileExistsError(f"{path} exists and does not hold earlier split sets")
     (df.write.mode("overwrite")
        .partitionBy(split_col)
        .option("header", True)

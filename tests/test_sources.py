@@ -54,3 +54,22 @@ def test_feature_payload_fails_on_missing_columns(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "survey_rows").drop("Age").write.parquet(f"{table_dir}/survey_rows.parquet")
     with pytest.raises(MissingColumnsError, match="Age"):
         survey.feature_payload(spark, table_dir)
+
+
+def test_writers_replace_only_their_own_earlier_output(spark, tmp_path):
+    from tabscore.sources import artifacts
+    from tabscore.sources.csv_sink import write_split_csv
+
+    other = tmp_path / "other"
+    other.mkdir()
+    (other / "keep.txt").write_text("not ours")
+    df = spark.createDataFrame([(1, "a", "offline")], "id int, v string, split string")
+    with pytest.raises(FileExistsError):
+        write_split_csv(df, str(other))
+    with pytest.raises(FileExistsError):
+        artifacts.write_table(df, str(other))
+    assert (other / "keep.txt").read_text() == "not ours"
+    target = str(tmp_path / "sets")
+    write_split_csv(df, target)
+    write_split_csv(df, target)
+    assert spark.read.option("header", True).csv(f"{target}/split=offline").count() == 1
