@@ -108,8 +108,10 @@ def winners(scores: DataFrame) -> DataFrame:
 
 
 def win_counts(scores: DataFrame) -> DataFrame:
-    """Runs won per family, listing every family of the log (zero when it never wins)."""
-    families = scores.select("family").distinct()
+    """Runs won per family: the three known families and any other family in the
+    log, each listed even when it never wins (zero)."""
+    known = scores.sparkSession.createDataFrame([(f,) for f in FAMILY_ORDER], "family string")
+    families = scores.select("family").union(known).distinct()
     wins = winners(scores).groupBy("family").agg(F.count(F.lit(1)).alias("wins"))
     return (families.join(wins, "family", "left")
             .select("family", F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins")))

@@ -121,3 +121,14 @@ def test_grid_means_equal_fmean_of_distinct_measurements(spark, sf001):
     got = {(r["run_id"], r["family"], r["grid_index"]): r["cv_f1"]
            for r in evaluation.grid_mean_cv_f1(spark, sf001).collect()}
     assert got == want
+
+
+def test_win_counts_list_families_that_never_appear(spark):
+    from tabscore.operators import tuning
+    import datetime
+    t = datetime.datetime(2026, 1, 1)
+    rows = [(1, "RandomForest", 0, {}, "cv", 0, 0.8, t)]
+    df = spark.createDataFrame(rows, "run_id long, family string, grid_index int, params map<string,string>, "
+                                     "scope string, fold int, f1 double, logged_at timestamp")
+    got = {r["family"]: r["wins"] for r in tuning.win_counts(df).collect()}
+    assert got == {"LogisticRegression": 0, "RandomForest": 1, "DecisionTree": 0}
