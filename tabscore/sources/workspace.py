@@ -45,7 +45,7 @@ def new_run_path(spark: SparkSession, *parts: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of a table's files, their sizes and modification times.
+    """A short digest of a table's files (recursively), their sizes and modification times.
 
     Used to key saved artifacts to the exact input they were learned from.
     """
@@ -54,7 +54,9 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    statuses = fs.listStatus(hpath) if fs.getFileStatus(hpath).isDirectory() else [fs.getFileStatus(hpath)]
-    parts = sorted(
-        f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}" for s in statuses)
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        s = files.next()
+        parts.append(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]

@@ -73,3 +73,21 @@ def test_writers_replace_only_their_own_earlier_output(spark, tmp_path):
     write_split_csv(df, target)
     write_split_csv(df, target)
     assert spark.read.option("header", True).csv(f"{target}/split=offline").count() == 1
+
+
+def test_roles_table_declares_the_survey_spec(spark, sf001):
+    from tabscore.spec import SURVEY_SPEC, FeatureSpec
+
+    roles = read_table(spark, sf001, "feature_roles").select("column_name", "role", "role_position").collect()
+    assert FeatureSpec.from_roles([tuple(r) for r in roles]) == SURVEY_SPEC
+
+
+def test_input_fingerprint_follows_file_changes(spark, tmp_path):
+    from tabscore.sources.workspace import input_fingerprint
+
+    path = str(tmp_path / "t")
+    spark.range(10).write.parquet(f"{path}/part=1")
+    first = input_fingerprint(spark, path)
+    assert input_fingerprint(spark, path) == first
+    spark.range(5).write.parquet(f"{path}/part=2")
+    assert input_fingerprint(spark, path) != first

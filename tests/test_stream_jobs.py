@@ -147,3 +147,19 @@ def test_limit_takes_rows_in_table_order(spark, sf0001, tmp_path):
     assert sorted(map(str, got)) == sorted(map(str, want))
     derived = df.filter(F.col("resp_id") > 0)
     streams.publish_table(derived, Topic("in2", folder=str(tmp_path / "topic2")), limit=3)
+
+
+def test_routed_stream_splits_records_into_clean_and_quarantined(spark, sf0001, tmp_path):
+    from tabscore.sources.tables import stream_path
+
+    sink, bad, ckpt = str(tmp_path / "clean"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
+    scoring.run_routed_decode_stream(spark, stream_path(sf0001, "score_requests"), sink, bad, ckpt)
+    clean = spark.read.parquet(sink).drop("batch").collect()
+    quarantined = spark.read.parquet(bad).drop("batch").collect()
+    cols = FEATURES + ["ingest_timestamp"]
+    assert multiset(clean, cols) == multiset(requests.decode_and_clean_requests(spark, sf0001).collect(), cols)
+    want = requests.quarantine_bad_requests(spark, sf0001).collect()
+    key = ["partition", "offset", "value_text", "bad_features"]
+    assert sorted(map(str, multiset(quarantined, key))) == sorted(map(str, multiset(want, key)))
+    scoring.run_routed_decode_stream(spark, stream_path(sf0001, "score_requests"), sink, bad, ckpt)
+    assert spark.read.parquet(sink).count() == len(clean)
