@@ -217,7 +217,7 @@ def train_best_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
     return run_training(spark, table_dir, ALL_ROWS)
 
 
-def best_model(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> PipelineModel:
+def saved_best_model(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> PipelineModel:
     """The saved best model for this table (trained first if there is none yet)."""
     home = model_home(spark, table_dir, rows)
     if not artifacts.exists(spark, f"{home}/candidates/_SUCCESS"):
@@ -227,7 +227,7 @@ def best_model(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> Pip
 
 def batch_score(spark: SparkSession, table_dir: str) -> DataFrame:
     """Class probabilities and predicted class of every clean unlabelled survey row."""
-    model = best_model(spark, table_dir)
+    model = saved_best_model(spark, table_dir)
     rows = survey_jobs.prepare_scoring_rows(spark, table_dir)
     scored = model.transform(rows)
     return scored.select(KEY, features.as_array("probability"), "prediction")
@@ -263,7 +263,7 @@ def score_online_split(spark: SparkSession, table_dir: str) -> DataFrame:
     The online rows are cleaned without their label; predictions are written
     as a table and returned from it.
     """
-    model = best_model(spark, table_dir, OFFLINE_ROWS)
+    model = saved_best_model(spark, table_dir, OFFLINE_ROWS)
     assigned = survey_jobs.offline_online_assignment(spark, table_dir)
     online = cleaning.prepare_scoring(assigned.filter(F.col("split") == splits.ONLINE).drop("split"), SPEC)
     scored = model.transform(online).select(KEY, F.col("prediction").cast("int").alias("prediction"))
