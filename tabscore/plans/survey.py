@@ -61,9 +61,9 @@ def feature_payload(spark: SparkSession, table_dir: str) -> DataFrame:
     Fails before reading any row when a feature column is missing; the label
     and the id never appear.
     """
-    df = survey(spark, table_dir)
-    SPEC.require_features(df.columns)
-    return cleaning.cast_known_columns(df.select(*SPEC.features), SPEC)
+    from tabscore.operators.messages import feature_payload as payload
+
+    return payload(survey(spark, table_dir), SPEC)
 
 
 def check_feature_columns(spark: SparkSession, table_dir: str) -> DataFrame:

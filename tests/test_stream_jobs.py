@@ -163,3 +163,13 @@ def test_routed_stream_splits_records_into_clean_and_quarantined(spark, sf0001,
     assert sorted(map(str, multiset(quarantined, key))) == sorted(map(str, multiset(want, key)))
     scoring.run_routed_decode_stream(spark, stream_path(sf0001, "score_requests"), sink, bad, ckpt)
     assert spark.read.parquet(sink).count() == len(clean)
+
+
+def test_online_messages_are_a_fifth_of_all_messages(spark, sf0001):
+    from collections import Counter
+
+    everything = Counter(r["value"] for r in streams.publish_survey_features(spark, sf0001).collect())
+    online = Counter(r["value"] for r in streams.publish_online_split(spark, sf0001).collect())
+    total = sum(everything.values())
+    assert sum(online.values()) == -(-total // 5)
+    assert not online - everything
