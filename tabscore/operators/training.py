@@ -18,7 +18,8 @@ on all training rows; the winner is the family with the best cross-validated F1
 
 Fitting is distributed by MLlib (gradient aggregation for logistic regression,
 per-node histograms for trees); only model parameters and metrics reach the
-driver.
+driver. The families' grid searches are independent and are submitted from one
+driver thread each (:func:`map_families`), so their jobs share the cluster.
 """
 
 from __future__ import annotations
