@@ -1,6 +1,6 @@
 """JSON message codec for feature rows.
 
-Decoding follows the stream contract: a feature is the JSON number at its exactly
+Decoding rule: a feature is the JSON number at its exactly
 spelled key. A quoted number, boolean, null, nested value, missing key or wrong-case
 key gives null; a body that is null, malformed or not one JSON object gives all
 features null; extra keys are ignored; the bare tokens ``NaN`` and ``Infinity`` are

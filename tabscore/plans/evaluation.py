@@ -60,7 +60,7 @@ def best_params(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each run's winning family by cv F1, with its holdout F1 for reference."""
+    """Each run's winning family by cv F1, with its holdout F1 alongside."""
     return tuning.winners(scores(spark, table_dir))
 
 

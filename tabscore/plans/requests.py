@@ -68,5 +68,5 @@ def message_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def scoring_rows_features(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The feature columns of the batch scoring rows (reference side of the round trip)."""
+    """The feature columns of the batch scoring rows (what the round trip must give back)."""
     return cleaning.prepare_scoring(read_table(spark, table_dir, "survey_rows"), SPEC).select(*SPEC.features)

@@ -29,7 +29,7 @@ AB = FeatureSpec(label="y", binary=("a", "b"), ordinal=(), continuous=())
 
 
 def strict_decode(body):
-    """Reference decoder: strict JSON, a feature is a number at its exact key."""
+    """Brute-force decoder: strict JSON, a feature is a number at its exact key."""
     if body is None:
         return [None, None]
     try:

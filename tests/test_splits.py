@@ -56,7 +56,7 @@ def test_sample_keeps_about_a_fifth_of_each_class(spark):
 
 
 def quotas(counts, fraction=Fraction(1, 5)):
-    """Reference largest-remainder quotas computed with exact fractions."""
+    """Brute-force largest-remainder quotas computed with exact fractions."""
     n = sum(counts.values())
     online = math.ceil(fraction * n)
     shares = {k: Fraction(online * c, n) for k, c in counts.items()}
