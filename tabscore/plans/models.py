@@ -11,6 +11,8 @@ load the saved model and train it first only when it does not exist yet.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -78,27 +80,30 @@ def score_request_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return vectors.select("partition", "offset", features.as_array(features.FEATURES))
 
 
-def _train_test(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    spark = clean.sparkSession
-    parallel = spark.sparkContext.defaultParallelism
-    train, test = splits.train_test(clean, 0.2, seed=42)
-    return (training.persist(spread(train, parallel)), training.persist(spread(test, parallel)))
+@contextmanager
+def train_test_rows(clean: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The seeded 80/20 train and test sides of ``clean``, for the duration of a fit.
+
+    The clean rows are spread over the cores (only if they are fewer partitions
+    than cores), persisted once, and both sides are filters of that one cached
+    frame: one scan and at most one shuffle, and no cached data is left behind.
+    """
+    base = training.persist(spread(clean))
+    try:
+        yield splits.train_test(base, 0.2, seed=42)
+    finally:
+        base.unpersist()
 
 
 def _single_fit(spark: SparkSession, table_dir: str, family: training.Family,
                 settings: dict[str, object]) -> DataFrame:
-    clean = _clean(spark, table_dir)
-    train, test = _train_test(clean)
-    try:
+    with train_test_rows(_clean(spark, table_dir)) as (train, test):
         training.check_trainable(train, SPEC)
         model = training.fit_pipeline(train, family, settings, SPEC)
         test_f1 = training.evaluate_f1(model, test, SPEC)
         majority = training.majority_class(train, SPEC)
         majority_f1 = training.constant_f1(test, majority, SPEC)
         train_rows, test_rows = train.count(), test.count()
-    finally:
-        train.unpersist()
-        test.unpersist()
     row = (family.name, training.settings_text(settings), train_rows, test_rows, test_f1, majority_f1)
     return spark.createDataFrame([row], "family string, params string, train_rows bigint, test_rows bigint, "
                                         "test_f1 double, majority_f1 double")
@@ -124,8 +129,7 @@ def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Each family's best point is refit on all train rows by the cross-validator.
     """
-    train, test = _train_test(_clean(spark, table_dir))
-    try:
+    with train_test_rows(_clean(spark, table_dir)) as (train, _):
         training.check_trainable(train, SPEC)
         grids = training.map_families(
             lambda family: training.cross_validate(train, family, SPEC, parallelism=PARALLELISM)[1],
@@ -135,9 +139,6 @@ def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
             best = training.best_index([g.cv_f1 for g in scores])
             rows += [(g.family, g.grid_index, training.settings_text(g.settings), g.cv_f1, g.grid_index == best)
                      for g in scores]
-    finally:
-        train.unpersist()
-        test.unpersist()
     return spark.createDataFrame(rows, "family string, grid_index int, params string, cv_f1 double, is_best boolean")
 
 
@@ -192,13 +193,9 @@ def run_training(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> D
     Returns one row per family: best params, cv F1, test F1 and whether it won.
     """
     home = model_home(spark, table_dir, rows)
-    train, test = _train_test(_labelled_rows(spark, table_dir, rows))
-    try:
+    with train_test_rows(_labelled_rows(spark, table_dir, rows)) as (train, test):
         training.check_trainable(train, SPEC)
         results = training.compare_models(train, test, training.FAMILIES, SPEC, parallelism=PARALLELISM)
-    finally:
-        train.unpersist()
-        test.unpersist()
     best = training.choose_best(results)
     artifacts.save_model(best.model, f"{home}/model")
     artifacts.write_report(spark, report_text(results, best), f"{home}/report")
@@ -237,12 +234,8 @@ def model_save_reload(spark: SparkSession, table_dir: str) -> DataFrame:
     Both models are applied in the same pass, so each output row compares the
     two predictions of one input row, repeats included.
     """
-    train, test = _train_test(_clean(spark, table_dir))
-    try:
+    with train_test_rows(_clean(spark, table_dir)) as (train, _):
         model = training.fit_pipeline(train, training.DECISION_TREE, {"maxDepth": 10, "minInstancesPerNode": 10}, SPEC)
-    finally:
-        train.unpersist()
-        test.unpersist()
     path = new_run_path(spark, "models", "save_reload")
     artifacts.save_model(model, path)
     # Saving again at the same path replaces the model there, as a retrained
@@ -279,12 +272,8 @@ def holdout_confusion(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     from tabscore.operators import metrics
 
-    train, test = _train_test(_clean(spark, table_dir))
-    try:
+    with train_test_rows(_clean(spark, table_dir)) as (train, _):
         model = training.fit_pipeline(train, training.DECISION_TREE, {"maxDepth": 10, "minInstancesPerNode": 10}, SPEC)
-    finally:
-        train.unpersist()
-        test.unpersist()
     scored = model.transform(splits.train_test(_clean(spark, table_dir), 0.2, seed=42)[1])
     return (metrics.confusion_counts(scored, [], SPEC.label_output, "prediction")
             .select(SPEC.label_output, "prediction", F.col("rows").cast("bigint").alias("rows"))

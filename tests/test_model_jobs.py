@@ -81,10 +81,8 @@ def test_training_saves_a_winner_that_scores_every_clean_row(spark, sf001):
     best = max(table, key=lambda r: r["cv_f1"])
     assert best["is_best"]
     clean = survey.clean_training_rows(spark, sf001)
-    train, _ = models._train_test(clean)
-    majority = training.majority_class(train)
-    _, test = models._train_test(clean)
-    baseline = training.constant_f1(test, majority)
+    with models.train_test_rows(clean) as (train, test):
+        baseline = training.constant_f1(test, training.majority_class(train))
     assert all(r["test_f1"] > baseline for r in table)
 
     scored = models.batch_score(spark, sf001).collect()
