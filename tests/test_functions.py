@@ -89,3 +89,35 @@ def test_encode_writes_explicit_nulls_and_bare_nan(spark):
     back = decode_features(spark.createDataFrame([(t,) for t in texts], "value string"), AB).collect()
     assert math.isnan(back[0]["a"]) and back[0]["b"] is None
     assert back[1]["a"] == math.inf and back[1]["b"] == 1.0
+
+
+def brute_force_number(text):
+    """The number rule in plain Python: trimmed text is a signed decimal with optional
+    fraction and exponent, or Infinity (signed), or NaN."""
+    import re
+
+    if text is None:
+        return None
+    pattern = r"\s*(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)\s*"
+    if not re.fullmatch(pattern, text, flags=re.ASCII):
+        return None
+    return float(text.strip(" \t\n\r\x0b\x0c"))
+
+
+def test_read_number_agrees_with_brute_force_on_random_text(spark):
+    import random
+
+    rng = random.Random(42)
+    pieces = ["1", "0", "7", "42", ".", "e", "E", "+", "-", " ", "\t", "\n", "Infinity", "NaN", "inf", "nan",
+              "d", "x", "1e3", "2.5", "e-2", "abc", "", "é", "٣"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r["v"] for r in df.select(read_number(F.col("s")).alias("v")).collect()]
+    for text, value in zip(texts, got):
+        want = brute_force_number(text)
+        if want is None or value is None:
+            assert want is None and value is None, repr(text)
+        elif math.isnan(want):
+            assert math.isnan(value), repr(text)
+        else:
+            assert value == want, repr(text)

@@ -40,3 +40,36 @@ def test_encoded_requests_parse_back_to_the_clean_rows(spark, sf001):
 def test_decode_parses_each_body_once(spark, sf001):
     plan = requests.decode_and_clean_requests(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def strict_features(body):
+    """Brute-force decoding of one body with Python's strict JSON parser."""
+    import json
+
+    if body is None:
+        return [None] * len(SURVEY_SPEC.features)
+    try:
+        obj = json.loads(body.decode("utf-8"))
+    except ValueError:
+        return [None] * len(SURVEY_SPEC.features)
+    if not isinstance(obj, dict):
+        return [None] * len(SURVEY_SPEC.features)
+    out = []
+    for c in SURVEY_SPEC.features:
+        v = obj.get(c)
+        out.append(float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_decode_agrees_with_strict_parser_on_every_record(spark, request, folder):
+    import math
+
+    table_dir = request.getfixturevalue(folder)
+    raw = {(r["partition"], r["offset"]): r["value"] for r in requests.requests(spark, table_dir).collect()}
+    for r in requests.decode_requests(spark, table_dir).collect():
+        want = strict_features(raw[(r["partition"], r["offset"])])
+        for c, w in zip(SURVEY_SPEC.features, want):
+            g = r[c]
+            assert (g is None and w is None) or (g is not None and w is not None and
+                                                 (g == w or (math.isnan(g) and math.isnan(w)))), (c, g, w)
