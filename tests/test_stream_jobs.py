@@ -173,3 +173,10 @@ def test_online_messages_are_a_fifth_of_all_messages(spark, sf0001):
     total = sum(everything.values())
     assert sum(online.values()) == -(-total // 5)
     assert not online - everything
+
+
+def test_online_publish_fails_first_on_missing_columns(spark, sf0001, tmp_path):
+    table_dir = str(tmp_path)
+    read_table(spark, sf0001, "survey_rows").drop("Income").write.parquet(f"{table_dir}/survey_rows.parquet")
+    with pytest.raises(MissingColumnsError, match="Income"):
+        streams.publish_online_split(spark, table_dir)
