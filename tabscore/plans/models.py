@@ -278,3 +278,22 @@ def holdout_confusion(spark: SparkSession, table_dir: str) -> DataFrame:
     return (metrics.confusion_counts(scored, [], SPEC.label_output, "prediction")
             .select(SPEC.label_output, "prediction", F.col("rows").cast("bigint").alias("rows"))
             .orderBy(SPEC.label_output, "prediction"))
+
+
+def online_split_f1(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the best model trained on the offline rows does on the held-out online rows.
+
+    The online rows of the stratified split are cleaned with their labels, scored
+    with that model, and compared with the labels: weighted F1, the commonest
+    online class, the F1 of always predicting it, and the lift over it.
+    """
+    from tabscore.operators import metrics
+
+    model = saved_best_model(spark, table_dir, OFFLINE_ROWS)
+    assigned = survey_jobs.offline_online_assignment(spark, table_dir)
+    online = cleaning.prepare_training(assigned.filter(F.col("split") == splits.ONLINE), SPEC)
+    scored = model.transform(online).select("split", SPEC.label_output, "prediction")
+    result = metrics.f1_against_majority(scored, ["split"], SPEC.label_output, "prediction")
+    rows = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    return result.join(rows, "split").select("split", "rows", "weighted_f1", "majority_label",
+                                              "majority_f1", "lift")

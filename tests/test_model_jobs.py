@@ -118,3 +118,14 @@ def test_training_refuses_infinite_features_and_bad_labels(spark):
     df = spark.createDataFrame([tuple(row + [1.5])], cols)
     with pytest.raises(ValueError, match="whole number"):
         training.check_trainable(df)
+
+
+def test_online_split_f1_scores_the_held_out_rows(spark, sf001):
+    from tabscore.operators import cleaning, splits
+
+    row = models.online_split_f1(spark, sf001).collect()[0]
+    assigned = survey.offline_online_assignment(spark, sf001)
+    online = cleaning.prepare_training(assigned.filter(F.col("split") == splits.ONLINE))
+    assert row["split"] == "online" and row["rows"] == online.count()
+    assert row["weighted_f1"] > row["majority_f1"]
+    assert row["lift"] == pytest.approx(row["weighted_f1"] - row["majority_f1"])
