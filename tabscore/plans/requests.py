@@ -66,7 +66,3 @@ def message_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
     decoded = messages.decode_messages(published, SPEC, timestamp=None)
     return messages.clean_messages(decoded, SPEC)
 
-
-def scoring_rows_features(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The feature columns of the batch scoring rows (what the round trip must give back)."""
-    return cleaning.prepare_scoring(read_table(spark, table_dir, "survey_rows"), SPEC).select(*SPEC.features)

@@ -9,10 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Read-side marker for unquoted empty fields (written nulls). Spark's default
-# marker is the empty string, which would also turn quoted empty text into null.
-_UNQUOTED_EMPTY = "\u0000null\u0000"
-
 
 def write_split_csv(df: DataFrame, path: str, split_col: str = "split") -> None:
     """Write one headed CSV folder per value of ``split_col`` (``<path>/<split_col>=<value>``),
@@ -38,10 +34,6 @@ def read_split_csv(spark, path: str, split: str, split_col: str = "split",
     Spark infers column types first (one extra pass), as a headed CSV export is
     usually read. Either way the cleaning step reads the known columns as numbers.
     """
-    return (spark.read.option("header", True)
-            .option("inferSchema", infer_schema)
-            .option("multiLine", True)
-            .option("nullValue", _UNQUOTED_EMPTY)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{path}/{split_col}={split}"))
+    from tabscore.sources.tables import read_csv_table
+
+    return read_csv_table(spark, f"{path}/{split_col}={split}", infer_schema=infer_schema)

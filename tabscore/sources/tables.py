@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.draws import ROW_KEY
 
+# Read-side marker for unquoted empty CSV fields (written nulls). Spark's default
+# marker is the empty string, which would also turn quoted empty text into null.
+UNQUOTED_EMPTY = "\u0000null\u0000"
+
 
 def table_path(table_dir: str, name: str) -> str:
     return posixpath.join(table_dir, f"{name}.parquet")
@@ -57,9 +61,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
-    """A headed CSV file or folder.
+    """A headed CSV file or folder, cells exactly as written.
 
     With ``infer_schema`` Spark infers column types (one extra pass over the
     file); without it every column is text and the cleaning step reads numbers.
+    Blanks around cells are kept, quoted empty text stays empty text and
+    unquoted empty fields are nulls; quoted cells may span lines.
     """
-    return spark.read.csv(path, header=True, inferSchema=infer_schema)
+    return (spark.read.option("header", True)
+            .option("inferSchema", infer_schema)
+            .option("multiLine", True)
+            .option("nullValue", UNQUOTED_EMPTY)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
