@@ -132,3 +132,32 @@ def test_win_counts_list_families_that_never_appear(spark):
                                      "scope string, fold int, f1 double, logged_at timestamp")
     got = {r["family"]: r["wins"] for r in tuning.win_counts(df).collect()}
     assert got == {"LogisticRegression": 0, "RandomForest": 1, "DecisionTree": 0}
+
+
+def test_params_text_puts_grid_parameters_first(spark):
+    from tabscore.operators import tuning
+
+    df = spark.createDataFrame(
+        [("DecisionTree", {"minInstancesPerNode": "10", "maxDepth": "5"}),
+         ("Other", {"b": "2", "a": "1"}),
+         ("RandomForest", {"maxDepth": "10", "seed": "42", "numTrees": "20"})],
+        "family string, params map<string,string>")
+    got = [r["t"] for r in df.select(tuning.params_text(F.col("family"), F.col("params")).alias("t")).collect()]
+    assert got[0] == "{'maxDepth': 5, 'minInstancesPerNode': 10}"
+    assert got[1] in ("{'b': 2, 'a': 1}", "{'a': 1, 'b': 2}")
+    assert got[2] == "{'numTrees': 20, 'maxDepth': 10, 'seed': 42}"
+
+
+def test_report_prints_null_for_a_missing_holdout_score(spark):
+    from tabscore.operators import tuning
+    import datetime
+    t = datetime.datetime(2026, 1, 1)
+    rows = [(7, "LogisticRegression", 0, {"regParam": "0.0", "elasticNetParam": "0.0"}, "cv", f, 0.80125, t)
+            for f in (0, 1)]
+    df = spark.createDataFrame(rows, "run_id long, family string, grid_index int, params map<string,string>, "
+                                     "scope string, fold int, f1 double, logged_at timestamp")
+    lines = [r["line"] for r in tuning.report_lines(df).orderBy("line_no").collect()]
+    assert lines == ["best_algorithm=LogisticRegression", "best_cv_f1=0.80125", "best_test_f1=null",
+                     "best_params={'regParam': 0.0, 'elasticNetParam': 0.0}", "", "--- All candidates ---",
+                     f"LogisticRegression: cv_f1={0.80125:.4f}, test_f1=null, "
+                     "params={'regParam': 0.0, 'elasticNetParam': 0.0}"]

@@ -113,3 +113,11 @@ def test_first_rows(spark):
     assert splits.first_rows(df, 0, ["k"]).count() == 0
     assert [r["k"] for r in splits.first_rows(df, 6, ["k"]).collect()] == [0, 0, 0, 0, 1, 1]
     assert splits.first_rows(df, 100, ["k"]).count() == 20
+
+
+def test_quotas_are_exact_for_huge_counts(spark):
+    counts = {0.0: 850_000_000_003, 1.0: 20_000_000_001, 2.0: 140_000_000_007, None: 3}
+    df = spark.createDataFrame([(k, v) for k, v in counts.items()], "stratum double, n long")
+    got = {r["stratum"]: r["quota"] for r in splits.stratum_quotas(df, 0.2).collect()}
+    assert got == quotas(counts)
+    assert sum(got.values()) == math.ceil(Fraction(1, 5) * sum(counts.values()))
