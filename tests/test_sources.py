@@ -91,3 +91,13 @@ def test_input_fingerprint_follows_file_changes(spark, tmp_path):
     assert input_fingerprint(spark, path) == first
     spark.range(5).write.parquet(f"{path}/part=2")
     assert input_fingerprint(spark, path) != first
+
+
+def test_kafka_stream_and_publish_options():
+    topic = Topic("health_data", bootstrap_servers="kafka:29092")
+    assert topic.kafka_stream_options() == {"subscribe": "health_data", "startingOffsets": "latest",
+                                            "failOnDataLoss": "false"}
+    assert topic.kafka_stream_options("earliest", 1000, 24) == {
+        "subscribe": "health_data", "startingOffsets": "earliest", "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000", "minPartitions": "24"}
+    assert topic.kafka_publish_options() == {"topic": "health_data", "kafka.acks": "all", "kafka.linger.ms": "20"}
