@@ -3,6 +3,9 @@
     python -m tabscore list
     python -m tabscore run train_best_classifier /data/health
     python -m tabscore run decode_and_clean_requests /data/health --output /data/out/clean --format parquet
+    python -m tabscore publish /data/health/online.csv --input-servers kafka:29092 --limit 20
+    python -m tabscore serve /shared/models/best /shared/checkpoints/scoring --input-servers kafka:29092 \
+        --output-servers kafka:29092
 
 Without ``--output`` the first rows are printed. The session comes from the
 environment (``spark-submit`` settings or ``spark-defaults.conf``).
@@ -46,9 +49,24 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    serve = sub.add_parser("serve", help="score an input topic into an output topic until stopped")
+    serve.add_argument("model_path")
+    serve.add_argument("checkpoint")
+    _topic_args(serve, "input", "health_data")
+    _topic_args(serve, "output", "health_data_predicted")
+    serve.add_argument("--starting-offsets", default="latest", choices=["latest", "earliest"])
+    serve.add_argument("--available-now", action="store_true", help="stop once everything available is scored")
+    publish = sub.add_parser("publish", help="publish a table's rows as unlabelled feature messages")
+    publish.add_argument("table_path", help="a Parquet table, or a headed CSV file or folder")
+    _topic_args(publish, "input", "health_data")
+    publish.add_argument("--limit", type=int, help="send only the first N rows in table order")
     args = parser.parse_args(argv)
 
     available = jobs()
+    if args.command == "serve":
+        return _serve(args)
+    if args.command == "publish":
+        return _publish(args)
     if args.command == "list":
         for name, fn in available.items():
             summary = (inspect.getdoc(fn) or "").splitlines()[0] if inspect.getdoc(fn) else ""
@@ -72,5 +90,44 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _topic_args(parser, role: str, default_name: str) -> None:
+    parser.add_argument(f"--{role}-topic", default=default_name)
+    parser.add_argument(f"--{role}-servers", help="Kafka bootstrap servers")
+    parser.add_argument(f"--{role}-folder", help="a folder standing in for the topic")
+
+
+def _topic(args, role: str):
+    from tabscore.sources.topics import Topic
+
+    return Topic(getattr(args, f"{role}_topic"), bootstrap_servers=getattr(args, f"{role}_servers"),
+                 folder=getattr(args, f"{role}_folder"))
+
+
+def _serve(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from tabscore.streaming.scoring import start_scoring_stream
+
+    spark = SparkSession.builder.appName("tabscore-serve").getOrCreate()
+    query = start_scoring_stream(spark, args.model_path, _topic(args, "input"), _topic(args, "output"),
+                                 args.checkpoint, starting_offsets=args.starting_offsets,
+                                 available_now=args.available_now)
+    query.awaitTermination()
+    return 0
+
+
+def _publish(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from tabscore.plans.streams import publish_table
+    from tabscore.sources.tables import read_csv_table
+
+    spark = SparkSession.builder.appName("tabscore-publish").getOrCreate()
+    path = args.table_path
+    table = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_csv_table(spark, path)
+    publish_table(table, _topic(args, "input"), args.limit)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

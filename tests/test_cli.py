@@ -12,3 +12,20 @@ def test_cli_lists_the_jobs(capsys):
 
 def test_cli_rejects_unknown_jobs():
     assert main(["run", "no_such_job", "/nowhere"]) == 2
+
+
+def test_publish_then_serve_through_folder_topics(spark, sf0001, tmp_path):
+    from tabscore.operators import training
+    from tabscore.plans import survey
+    from tabscore.sources import artifacts
+
+    model = training.fit_pipeline(survey.clean_training_rows(spark, sf0001), training.DECISION_TREE,
+                                  {"maxDepth": 5, "minInstancesPerNode": 1})
+    model_path = str(tmp_path / "model")
+    artifacts.save_model(model, model_path)
+    topic_in, topic_out = str(tmp_path / "in"), str(tmp_path / "out")
+    assert main(["publish", f"{sf0001}/survey_rows.parquet", "--input-folder", topic_in]) == 0
+    assert main(["serve", model_path, str(tmp_path / "ckpt"), "--input-folder", topic_in,
+                 "--output-folder", topic_out, "--starting-offsets", "earliest", "--available-now"]) == 0
+    scored = spark.read.parquet(topic_out).count()
+    assert scored == survey.prepare_scoring_rows(spark, sf0001).count()
