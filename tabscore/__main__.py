@@ -3,8 +3,9 @@
     python -m tabscore list
     python -m tabscore run train_best_classifier /data/health
     python -m tabscore run decode_and_clean_requests /data/health --output /data/out/clean --format parquet
+    python -m tabscore train /data/health/offline.csv /shared/models/best
     python -m tabscore publish /data/health/online.csv --input-servers kafka:29092 --limit 20
-    python -m tabscore serve /shared/models/best /shared/checkpoints/scoring --input-servers kafka:29092 \
+    python -m tabscore serve /shared/models/best/model /shared/checkpoints/scoring --input-servers kafka:29092 \
         --output-servers kafka:29092
 
 Without ``--output`` the first rows are printed. The session comes from the
@@ -60,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("table_path", help="a Parquet table, or a headed CSV file or folder")
     _topic_args(publish, "input", "health_data")
     publish.add_argument("--limit", type=int, help="send only the first N rows in table order")
+    train = sub.add_parser("train", help="tune the classifier families on a labelled table and save the best")
+    train.add_argument("table_path", help="a Parquet table, or a headed CSV file or folder")
+    train.add_argument("model_home", help="folder for the model, its report and the candidates table")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -67,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         return _serve(args)
     if args.command == "publish":
         return _publish(args)
+    if args.command == "train":
+        return _train(args)
     if args.command == "list":
         for name, fn in available.items():
             summary = (inspect.getdoc(fn) or "").splitlines()[0] if inspect.getdoc(fn) else ""
@@ -116,6 +122,25 @@ def _serve(args) -> int:
     return 0
 
 
+def _read_any(spark, path: str):
+    from tabscore.sources.tables import read_csv_table, with_row_key
+
+    if path.rstrip("/").endswith(".parquet"):
+        return with_row_key(spark.read.parquet(path))
+    return with_row_key(read_csv_table(spark, path))
+
+
+def _train(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from tabscore.operators.cleaning import prepare_training
+    from tabscore.plans.models import train_and_save
+
+    spark = SparkSession.builder.appName("tabscore-train").getOrCreate()
+    train_and_save(prepare_training(_read_any(spark, args.table_path)), args.model_home).show(truncate=False)
+    return 0
+
+
 def _publish(args) -> int:
     from pyspark.sql import SparkSession
 

@@ -187,13 +187,15 @@ def report_text(results: list[training.CandidateResult], best: training.Candidat
     return lines
 
 
-def run_training(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> DataFrame:
-    """Clean, split 80/20, tune every family, save the winner with its report.
+def train_and_save(labelled: DataFrame, home: str) -> DataFrame:
+    """Split clean labelled rows 80/20, tune every family, and save the winner.
 
-    Returns one row per family: best params, cv F1, test F1 and whether it won.
+    Writes ``<home>/model`` (scaling and classifier as one pipeline, replacing an
+    earlier model), ``<home>/report`` (text) and ``<home>/candidates`` (one row per
+    family: best params, cv F1, test F1, whether it won), and returns the latter.
     """
-    home = model_home(spark, table_dir, rows)
-    with train_test_rows(_labelled_rows(spark, table_dir, rows)) as (train, test):
+    spark = labelled.sparkSession
+    with train_test_rows(labelled) as (train, test):
         training.check_trainable(train, SPEC)
         results = training.compare_models(train, test, training.FAMILIES, SPEC, parallelism=PARALLELISM)
     best = training.choose_best(results)
@@ -207,6 +209,12 @@ def run_training(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> D
     return spark.read.parquet(f"{home}/candidates")
 
 
+def run_training(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> DataFrame:
+    """Clean, split 80/20, tune every family, save the winner with its report in the
+    model registry of this table. Returns one row per family."""
+    return train_and_save(_labelled_rows(spark, table_dir, rows), model_home(spark, table_dir, rows))
+
+
 def train_best_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tune the three families on the clean labelled rows and save the best model."""
     return run_training(spark, table_dir, ALL_ROWS)

@@ -35,9 +35,18 @@ def stream_path(table_dir: str, name: str) -> str:
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_row_key`` from the file scan's metadata."""
-    return df.withColumn(
-        ROW_KEY, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+    """Add ``_row_key`` from the file scan's metadata (file name, row index).
+
+    Formats without a row index (CSV, JSON) get no key; seeded draws then hash
+    the row's columns instead.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return df.withColumn(
+            ROW_KEY, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+    except AnalysisException:
+        return df
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str, row_key: bool = False) -> DataFrame:

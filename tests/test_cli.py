@@ -29,3 +29,19 @@ def test_publish_then_serve_through_folder_topics(spark, sf0001, tmp_path):
                  "--output-folder", topic_out, "--starting-offsets", "earliest", "--available-now"]) == 0
     scored = spark.read.parquet(topic_out).count()
     assert scored == survey.prepare_scoring_rows(spark, sf0001).count()
+
+
+def test_train_command_from_a_csv_export(spark, sf0001, tmp_path):
+    from tabscore.sources.artifacts import exists
+    from tabscore.sources.tables import read_table
+
+    csv_dir = str(tmp_path / "offline_csv")
+    read_table(spark, sf0001, "survey_rows").write.option("header", True).csv(csv_dir)
+    home = str(tmp_path / "best")
+    assert main(["train", csv_dir, home]) == 0
+    candidates = spark.read.parquet(f"{home}/candidates").collect()
+    assert [r["family"] for r in candidates] == ["LogisticRegression", "RandomForest", "DecisionTree"]
+    assert sum(r["is_best"] for r in candidates) == 1
+    assert exists(spark, f"{home}/model/metadata")
+    report = [r["value"] for r in spark.read.text(f"{home}/report").collect()]
+    assert report[0].startswith("best_algorithm=") and report[5] == "--- All candidates ---"
