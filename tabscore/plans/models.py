@@ -280,12 +280,13 @@ def holdout_confusion(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     from tabscore.operators import metrics
 
-    with train_test_rows(_clean(spark, table_dir)) as (train, _):
+    with train_test_rows(_clean(spark, table_dir)) as (train, test):
         model = training.fit_pipeline(train, training.DECISION_TREE, {"maxDepth": 10, "minInstancesPerNode": 10}, SPEC)
-    scored = model.transform(splits.train_test(_clean(spark, table_dir), 0.2, seed=42)[1])
-    return (metrics.confusion_counts(scored, [], SPEC.label_output, "prediction")
-            .select(SPEC.label_output, "prediction", F.col("rows").cast("bigint").alias("rows"))
-            .orderBy(SPEC.label_output, "prediction"))
+        counts = (metrics.confusion_counts(model.transform(test), [], SPEC.label_output, "prediction")
+                  .select(SPEC.label_output, "prediction", F.col("rows").cast("bigint").alias("rows")))
+        # At most (classes x classes) cells, counted while the split is still cached.
+        cells = counts.collect()
+    return spark.createDataFrame(cells, counts.schema).orderBy(SPEC.label_output, "prediction")
 
 
 def online_split_f1(spark: SparkSession, table_dir: str) -> DataFrame:

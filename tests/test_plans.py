@@ -51,3 +51,9 @@ def test_weighted_f1_combines_counts_before_the_first_shuffle(spark, sf001):
     plan = executed(evaluation.weighted_f1(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 3
     assert "partial_count" in plan
+
+
+def test_stratified_split_ranks_only_cut_bucket_rows(spark, sf001):
+    plan = executed(survey.offline_online_assignment(spark, sf001))
+    assert plan.count("Window") == 1
+    assert "BroadcastHashJoin" in plan
