@@ -138,6 +138,24 @@ def majority_class(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> float:
     return float(row["m"])
 
 
+def label_counts(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> dict[float, int]:
+    """Rows per label, in one aggregation; one entry per class, so it is small."""
+    return {r[spec.label_output]: r["n"]
+            for r in df.groupBy(spec.label_output).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def majority_of(counts: dict[float, int]) -> float:
+    """The commonest label of a count table (ties to the lower label)."""
+    return min(counts, key=lambda label: (-counts[label], label))
+
+
+def constant_f1_of(counts: dict[float, int], value: float) -> float:
+    """Weighted F1 of predicting ``value`` for every row with these label counts:
+    ``(n_v / N) * 2 n_v / (N + n_v)``; other classes add 0."""
+    total, n = sum(counts.values()), counts.get(value, 0)
+    return 0.0 if total == 0 else (n / total) * (2 * n) / (total + n)
+
+
 def constant_f1(df: DataFrame, value: float, spec: FeatureSpec = SURVEY_SPEC) -> float:
     """Weighted F1 of predicting ``value`` for every row of ``df``."""
     return float(f1_evaluator(spec).evaluate(df.withColumn("prediction", F.lit(float(value)))))

@@ -101,9 +101,9 @@ def _single_fit(spark: SparkSession, table_dir: str, family: training.Family,
         training.check_trainable(train, SPEC)
         model = training.fit_pipeline(train, family, settings, SPEC)
         test_f1 = training.evaluate_f1(model, test, SPEC)
-        majority = training.majority_class(train, SPEC)
-        majority_f1 = training.constant_f1(test, majority, SPEC)
-        train_rows, test_rows = train.count(), test.count()
+        train_counts, test_counts = training.label_counts(train, SPEC), training.label_counts(test, SPEC)
+    majority_f1 = training.constant_f1_of(test_counts, training.majority_of(train_counts))
+    train_rows, test_rows = sum(train_counts.values()), sum(test_counts.values())
     row = (family.name, training.settings_text(settings), train_rows, test_rows, test_f1, majority_f1)
     return spark.createDataFrame([row], "family string, params string, train_rows bigint, test_rows bigint, "
                                         "test_f1 double, majority_f1 double")

@@ -129,3 +129,12 @@ def test_online_split_f1_scores_the_held_out_rows(spark, sf001):
     assert row["split"] == "online" and row["rows"] == online.count()
     assert row["weighted_f1"] > row["majority_f1"]
     assert row["lift"] == pytest.approx(row["weighted_f1"] - row["majority_f1"])
+
+
+def test_closed_form_baseline_equals_the_evaluator(spark, sf001):
+    clean = survey.clean_training_rows(spark, sf001)
+    counts = training.label_counts(clean)
+    majority = training.majority_of(counts)
+    assert majority == training.majority_class(clean)
+    for value in (0.0, 1.0, 2.0):
+        assert training.constant_f1_of(counts, value) == pytest.approx(training.constant_f1(clean, value), abs=1e-12)
