@@ -70,9 +70,7 @@ def test_stream_scoring_equals_batch_scoring(spark, sf0001, small_model, tmp_pat
     records = scoring.record_files_stream(spark, stream_path(sf0001, "score_requests"))
     out.write_stream(scoring.scored_stream(records, small_model), str(tmp_path / "ckpt"),
                      available_now=True).awaitTermination()
-    parsed = spark.read.parquet(str(tmp_path / "out")).select(
-        F.inline(F.array(F.from_json("value", scoring.output_schema(),
-                                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})))).collect()
+    parsed = scoring.published_predictions(spark.read.parquet(str(tmp_path / "out"))).collect()
     batch = small_model.transform(requests.decode_and_clean_requests(spark, sf0001)).collect()
     cols = FEATURES + ["ingest_timestamp"]
     got = sorted(tuple(r[c] for c in cols) + (r["prediction"],) for r in parsed)
