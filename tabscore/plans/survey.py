@@ -75,7 +75,11 @@ def check_feature_columns(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     columns = survey(spark, table_dir).columns
     roles = read_table(spark, table_dir, ROLES)
-    report = roles.select("column_name", "role", F.col("vector_slot").alias("slot"),
+    # Missing names are reported in vector-slot order, or in role order when the
+    # declaration has no slots.
+    slot = (F.col("vector_slot") if "vector_slot" in roles.columns
+            else F.struct(F.col("role"), F.col("role_position")))
+    report = roles.select("column_name", "role", slot.alias("slot"),
                           F.col("column_name").isin(columns).alias("present"))
     absent = [r["column_name"] for r in
               report.filter(~F.col("present") & (F.col("role") != "label")).orderBy("slot").collect()]
