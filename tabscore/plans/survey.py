@@ -170,6 +170,16 @@ def offline_online_assignment(spark: SparkSession, table_dir: str) -> DataFrame:
     return splits.stratified_split(df, _stratum(df), 0.2, seed=42)
 
 
+def split_sets_path(spark: SparkSession, table_dir: str) -> str:
+    """Shared folder of the offline/online CSV sets of this table (keyed by a digest
+    of its files, so different tables never replace each other's sets)."""
+    from tabscore.sources.tables import table_path
+    from tabscore.sources.workspace import input_fingerprint, shared_path
+
+    return shared_path(spark, "datasets", input_fingerprint(spark, table_path(table_dir, SURVEY)),
+                       "survey_offline_online")
+
+
 def split_survey_offline_online(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stratified 80/20 offline/online split of all raw rows, written as CSV sets.
 
@@ -178,13 +188,12 @@ def split_survey_offline_online(spark: SparkSession, table_dir: str) -> DataFram
     per-set class counts and the returned rows all come from that table.
     """
     from tabscore.sources.csv_sink import write_split_csv
-    from tabscore.sources.workspace import shared_path
 
     run = new_run_path(spark, "offline_online", SURVEY)
     raw_columns = survey(spark, table_dir).columns
     offline_online_assignment(spark, table_dir).select(*raw_columns, "split").write.parquet(f"{run}/assignment")
     assigned = spark.read.parquet(f"{run}/assignment")
-    write_split_csv(assigned, shared_path(spark, "datasets", "survey_offline_online"))
+    write_split_csv(assigned, split_sets_path(spark, table_dir))
     counts = (assigned.groupBy("split", splits.read_stratum(F.col(SPEC.label)).alias("label"))
               .agg(F.count(F.lit(1)).alias("rows")))
     counts.write.mode("overwrite").json(f"{run}/class_counts")
@@ -200,9 +209,8 @@ def offline_csv_training_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     drops incomplete rows.
     """
     from tabscore.sources.csv_sink import read_split_csv
-    from tabscore.sources.workspace import shared_path
 
     split_survey_offline_online(spark, table_dir).write.format("noop").mode("overwrite").save()
-    offline = read_split_csv(spark, shared_path(spark, "datasets", "survey_offline_online"), splits.OFFLINE,
+    offline = read_split_csv(spark, split_sets_path(spark, table_dir), splits.OFFLINE,
                              infer_schema=True)
     return cleaning.prepare_training(offline, SPEC).select(KEY, *SPEC.features, SPEC.label_output)

@@ -23,14 +23,13 @@ def test_split_sets_round_trip_through_csv(spark, sf001):
     from pyspark.sql import functions as F
 
     from tabscore.sources.csv_sink import read_split_csv
-    from tabscore.sources.workspace import shared_path
 
     out = survey.split_survey_offline_online(spark, sf001).collect()
     raw = survey.survey(spark, sf001)
     assert len(out) == raw.count()
     assigned = survey.offline_online_assignment(spark, sf001)
     for side in ("offline", "online"):
-        csv = read_split_csv(spark, shared_path(spark, "datasets", "survey_offline_online"), side)
+        csv = read_split_csv(spark, survey.split_sets_path(spark, sf001), side)
         got = csv.withColumn("resp_id", F.col("resp_id").cast("bigint")).select(*raw.columns)
         want = assigned.filter(F.col("split") == side).select(*raw.columns)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
