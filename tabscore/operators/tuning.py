@@ -83,7 +83,8 @@ def best_points(scores: DataFrame) -> DataFrame:
 
 
 def holdout_scores(scores: DataFrame) -> DataFrame:
-    """Holdout F1 per refit point; equal copies count once."""
+    """Holdout F1 per refit point; equal copies count once, a null score counts as
+    absent, and if a point was logged with different scores the highest is kept."""
     holdout = scores.filter(F.col("scope") == "holdout").dropDuplicates(POINT + ["f1"])
     return holdout.groupBy(*POINT).agg(F.max("f1").alias("test_f1"))
 
