@@ -46,3 +46,34 @@ def test_csv_fed_training_rows_are_the_clean_offline_rows(spark, sf001):
     offline = survey.offline_online_assignment(spark, sf001).filter(F.col("split") == "offline").drop("split")
     want = cleaning.prepare_training(offline).select(*got.columns)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def _within(count, n, p):
+    import math
+
+    return abs(count - p * n) <= 4 * math.sqrt(n * p * (1 - p)) + 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_per_row_draw_jobs_keep_their_laws(spark, request, folder):
+    from collections import Counter
+
+    table_dir = request.getfixturevalue(folder)
+    clean = survey.prepare_training_rows(spark, table_dir).collect()
+    n = len(clean)
+
+    splits_ = Counter(r["split"] for r in survey.holdout_split(spark, table_dir).collect())
+    assert splits_["train"] + splits_["test"] == n and _within(splits_["test"], n, 0.2)
+
+    folds = Counter(r["fold"] for r in survey.fold_assignment(spark, table_dir).collect())
+    assert set(folds) == {0, 1, 2} and sum(folds.values()) == n
+    assert all(_within(c, n, 1 / 3) for c in folds.values())
+
+    per_class = Counter(r["label"] for r in clean)
+    kept = Counter(r["label"] for r in survey.approx_stratified_sample(spark, table_dir).collect())
+    assert all(_within(kept.get(c, 0), k, 0.2) for c, k in per_class.items())
+
+    counts = {r["split"]: r["rows"] for r in survey.split_counts(spark, table_dir).collect()}
+    assert counts["clean"] == n and counts["train"] + counts["test"] == n
+    assert counts["raw"] == survey.survey(spark, table_dir).count()
+    assert counts["test"] == splits_["test"]
