@@ -77,3 +77,16 @@ def test_per_row_draw_jobs_keep_their_laws(spark, request, folder):
     assert counts["clean"] == n and counts["train"] + counts["test"] == n
     assert counts["raw"] == survey.survey(spark, table_dir).count()
     assert counts["test"] == splits_["test"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_kept_and_quarantined_rows_account_for_every_row(spark, request, folder):
+    table_dir = request.getfixturevalue(folder)
+    total = survey.survey(spark, table_dir).count()
+    kept = survey.drop_incomplete_rows(spark, table_dir).count()
+    quarantined = survey.quarantine_incomplete_rows(spark, table_dir)
+    assert kept + quarantined.count() == total
+    assert quarantined.filter("size(bad_columns) = 0").count() == 0
+    labelled = sum(r["rows"] for r in survey.class_distribution(spark, table_dir).collect())
+    unreadable = survey.derive_label(spark, table_dir).filter("label IS NULL OR isnan(label)").count()
+    assert labelled + unreadable == total
