@@ -101,3 +101,14 @@ def test_kafka_stream_and_publish_options():
         "subscribe": "health_data", "startingOffsets": "earliest", "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "1000", "minPartitions": "24"}
     assert topic.kafka_publish_options() == {"topic": "health_data", "kafka.acks": "all", "kafka.linger.ms": "20"}
+
+
+def test_row_key_comes_from_parquet_positions_only(spark, sf0001, tmp_path):
+    from tabscore.functions.draws import ROW_KEY
+    from tabscore.sources.tables import read_csv_table, with_row_key
+
+    keyed = read_table(spark, sf0001, "survey_rows", row_key=True)
+    assert keyed.select(ROW_KEY).distinct().count() == keyed.count()
+    csv_dir = str(tmp_path / "csv")
+    keyed.drop(ROW_KEY).write.option("header", True).csv(csv_dir)
+    assert ROW_KEY not in with_row_key(read_csv_table(spark, csv_dir)).columns
