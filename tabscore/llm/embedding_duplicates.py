@@ -37,7 +37,9 @@ COSINE = 0.9
 _BLOCK_ROWS = 4096
 _CELL_ROWS, _MOST_CELLS = 16_384, 1024  # a cell per so many vectors; pivots stay a small table
 _SAFE = 1e-6  # bounds must clear the limit by this much; nearer cases are computed exactly
+_ROUGH = 1e-4  # more than single precision can be off
 _LEAF = 64
+_TOP_LEVEL = 0.5  # wider balls hold vectors with nothing in common and rule nothing out
 _STRIPE = 512  # rows of a product matrix held at once
 
 
@@ -59,11 +61,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def cover_tree(unit: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Node:
-    """The tree over ``rows`` of ``unit``, all within ``radius`` of one of them."""
-    if len(rows) <= _LEAF or radius < _SAFE:
+def cover_tree(unit: np.ndarray, rows: np.ndarray, level: float = _TOP_LEVEL) -> Node:
+    """The tree over ``rows`` of ``unit``, with balls of radius ``level`` under its root."""
+    if len(rows) <= _LEAF or level < _SAFE:
         return Node(rows, rows, np.zeros(len(rows)), {})
-    level = radius / 2
     centres, radii, nodes = [], [], {}
     left = rows
     while len(left):
@@ -78,7 +79,7 @@ def cover_tree(unit: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Node:
                 members = left[near]
                 reach = float(away[i][near].max()) if len(members) > 1 else 0.0
                 if len(members) > 1:
-                    nodes[len(centres)] = cover_tree(unit, members, min(level, reach))
+                    nodes[len(centres)] = cover_tree(unit, members, min(level, reach) / 2)
                 centres.append(left[i])
                 radii.append(reach)
         left = left[free]
@@ -95,6 +96,7 @@ def linked_rows(a: Node, b: Node, unit: np.ndarray, cosine: float) -> tuple[np.n
     count = np.zeros(len(unit), dtype=np.int64)
     ends: list[tuple[np.ndarray, np.ndarray]] = []
     both = a is not b
+    rough = unit.astype(np.float32)
 
     def link(x: np.ndarray, y: np.ndarray) -> None:
         np.add.at(count, x, 1)
@@ -116,18 +118,22 @@ def linked_rows(a: Node, b: Node, unit: np.ndarray, cosine: float) -> tuple[np.n
         left, right = todo.pop()
         balls, others = (np.fromiter(n.nodes, dtype=np.int64, count=len(n.nodes)) for n in (left, right))
         lone_left, lone_right = (np.setdiff1d(np.arange(len(n.centres)), b) for n, b in ((left, balls), (right, others)))
-        # Two single vectors are compared exactly.
+        # Two single vectors are compared: all in single precision, the near ones exactly.
+        columns = right.centres[lone_right]
         for at in range(0, len(lone_left), _STRIPE):
             rows = left.centres[lone_left[at:at + _STRIPE]]
-            x, y = np.nonzero(unit[rows] @ unit[right.centres[lone_right]].T >= cosine)
-            link(rows[x], right.centres[lone_right[y]])
+            x, y = np.nonzero(rough[rows] @ rough[columns].T >= cosine - _ROUGH)
+            x, y = rows[x], columns[y]
+            exact = np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine
+            link(x[exact], y[exact])
         # A ball drops what is too far away, links with what is near as a whole, and is
         # opened for the rest. First the left balls with everything, then the right ones
         # with the single vectors that remain.
         for one, its, other, those in ((left, balls, right, np.arange(len(right.centres))),
                                        (right, others, left, lone_left)):
+            centres = unit[other.centres[those]]
             for ball in its:
-                apart = _distance(unit[other.centres[those]] @ unit[one.centres[ball]])
+                apart = _distance(centres @ unit[one.centres[ball]])
                 reach = one.radii[ball] + other.radii[those]
                 inside = apart + reach <= limit - _SAFE
                 if inside.any():

@@ -31,6 +31,8 @@ from tabscore.sources.tables import read_table
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 _QUERY_ROWS, _VECTOR_ROWS = 512, 8192
+_FIRST = 4  # times k vectors are compared exactly before the bounds are used
+_ROUNDING = 1e-5  # of single precision, relative to the bounds
 _CONFIDENCE = 1.9  # error bounds of so many standard deviations; the paper's choice
 
 
@@ -66,16 +68,21 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     about, off = estimate(*encode(vectors, turn), queries, turn)
     own = query_ids[:, None] == ids[None, :]
     about[own] = -np.inf
-    if len(ids) > k:
-        low = about - off
-        threshold = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k]
-        query, vector = np.nonzero((about + off >= threshold[:, None]) & ~own)
-    else:
-        query, vector = np.nonzero(~own)
+    few = _FIRST * k
+    reach = np.full(len(query_ids), -np.inf)  # a score that the k best must have
+    if len(ids) > few:
+        first = np.argpartition(about, len(ids) - few, axis=1)[:, len(ids) - few:]
+        exact = np.stack([vectors[rows] @ q for rows, q in zip(first, queries)])
+        exact[np.take_along_axis(own, first, axis=1)] = -np.inf
+        reach = np.partition(exact, few - k, axis=1)[:, few - k]
+    about += off + _ROUNDING * off.max()
+    query, vector = np.nonzero((about >= reach[:, None].astype(np.float32)) & ~own)
     score = np.empty(len(query))
-    for at in range(0, len(query), 1 << 17):  # bounded memory however many are compared exactly
-        part = slice(at, at + (1 << 17))
+    for at in range(0, len(query), 1 << 14):  # bounded memory however many are compared exactly
+        part = slice(at, at + (1 << 14))
         score[part] = np.einsum("ij,ij->i", queries[query[part]], vectors[vector[part]])
+    good = score >= reach[query] - _ROUNDING * np.abs(reach[query])
+    query, vector, score = query[good], vector[good], score[good]
     order = np.lexsort((ids[vector], -score, query))
     query, vector, score = query[order], vector[order], score[order]
     rank = np.arange(len(query)) - np.searchsorted(query, query)
