@@ -126,7 +126,7 @@ def _read_any(spark, path: str):
     from tabscore.sources.tables import read_csv_table, with_row_key
 
     if path.rstrip("/").endswith(".parquet"):
-        return with_row_key(spark.read.parquet(path))
+        return with_row_key(spark.read.parquet(path), path)
     return with_row_key(read_csv_table(spark, path))
 
 

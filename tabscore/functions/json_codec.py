@@ -11,10 +11,11 @@ with cheap byte tests so that ordinary bodies pay nothing:
 
 * Spark reads the *quoted* strings ``"NaN"``/``"Infinity"`` as numbers; such values
   are rewritten to ``null``.
-* Jackson stops after the first complete value, so ``{...} junk`` would decode;
-  a body that does not end in ``}`` is treated as malformed.
+* The parser stops after the first complete value, so ``{...} junk`` or ``{...}{...}``
+  would decode. The body is therefore parsed as the first of two elements of an array, the
+  second of which is a marker: only after one complete object does the parser reach it.
 
-The parsed struct is expanded with ``inline(array(...))``: a filter cannot move
+That array is expanded with ``inline``: a filter cannot move
 below the generator, so the body is parsed once per record instead of once per
 referenced field (with ``select('m.*')`` Catalyst copies ``from_json`` into every
 column and every predicate).
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from tabscore.spec import FeatureSpec
 
 _QUOTED_SPECIAL = r':\s*"[+-]?(?:NaN|Infinity|INF)"'
+_MARKER = "_end_of_body"
 _JSON_SPACE = " \t\n\r"
 # ISO-8601 with microseconds and the zone offset ("Z" for UTC).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -45,7 +47,9 @@ def body_text(value: Column | str) -> Column:
 def _strict_body(text: Column) -> Column:
     special = text.contains('"NaN"') | text.contains('Infinity"') | text.contains('INF"')
     unquoted = F.when(special, F.regexp_replace(text, _QUOTED_SPECIAL, ":null")).otherwise(text)
-    return F.when(F.btrim(text, F.lit(_JSON_SPACE)).endswith("}"), unquoted)
+    # An object, and not the end of this array and the start of another.
+    whole = F.btrim(text, F.lit(_JSON_SPACE))
+    return F.when(whole.startswith("{") & whole.endswith("}"), F.concat(F.lit("["), unquoted, F.lit(f',{{"{_MARKER}":true}}]')))
 
 
 def decode_features(df: DataFrame, spec: FeatureSpec, value: str = "value",
@@ -54,8 +58,15 @@ def decode_features(df: DataFrame, spec: FeatureSpec, value: str = "value",
 
     One output row per input row, whatever the body holds.
     """
-    parsed = F.from_json(_strict_body(body_text(value)), spec.message_schema())
-    return df.select(*keep, F.inline(F.array(parsed)))
+    schema = T.StructType([*spec.message_schema().fields, T.StructField(_MARKER, T.BooleanType())])
+    parsed = F.from_json(_strict_body(body_text(value)), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return df.select(*keep, F.inline(_before_marker(parsed, schema))).drop(_MARKER)
+
+
+def _before_marker(parsed: Column, schema: T.StructType) -> Column:
+    """An array of the object before the marker, or of a struct of nulls if anything else is there."""
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return F.transform(F.array(parsed), lambda x: F.when((F.size(x) == 2) & x[1][_MARKER], x[0]).otherwise(nothing))
 
 
 def encode_json(columns: Sequence[Column | str]) -> Column:

@@ -77,7 +77,7 @@ def read_stratum(column: Column) -> Column:
 
 
 def _as_fraction(f: float) -> Fraction:
-    frac = Fraction(str(f)).limit_denominator(10 ** 6)
+    frac = Fraction(str(f))
     if not 0 <= frac <= 1:
         raise ValueError(f"fraction must lie in [0, 1], got {f}")
     return frac
@@ -89,7 +89,7 @@ def stratum_quotas(strata_counts: DataFrame, fraction: float = 0.2) -> DataFrame
     The online side has ``ceil(f N)`` rows. Each stratum first gets the floor of its
     exact proportional share; the leftover rows go one each to the strata with the
     largest remainders, lower label first, the null stratum last. Arithmetic is
-    exact (38-digit decimals), so no rounding error moves a row.
+    exact (38-digit whole numbers), so no rounding error moves a row.
 
     Returns ``stratum, n, quota``. The input has one row per stratum, so the window
     here sees a handful of rows.
@@ -101,12 +101,12 @@ def stratum_quotas(strata_counts: DataFrame, fraction: float = 0.2) -> DataFrame
     w = strata_counts.select(
         "stratum", F.col("n").cast(dec).alias("n"),
         F.sum(F.col("n").cast(dec)).over(total).alias("total_rows"))
-    w = w.withColumn(
-        "online_total",
-        F.floor((F.col("total_rows") * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast(dec))
-    share = F.col("online_total") * F.col("n")
-    w = (w.withColumn("floor_share", F.floor(share / F.col("total_rows")).cast(dec))
-          .withColumn("remainder", (share - F.col("floor_share") * F.col("total_rows")).cast(dec)))
+    # ``div`` and ``%`` on whole numbers: no quotient is rounded on the way.
+    w = w.withColumn("online_total", F.expr(
+        f"(total_rows * {num}BD + {den - 1}BD) div {den}BD").cast(dec)).withColumn(
+        "share", (F.col("online_total") * F.col("n")).cast(dec))
+    w = (w.withColumn("floor_share", F.expr("share div total_rows").cast(dec))
+          .withColumn("remainder", F.expr("share % total_rows").cast(dec)))
     w = w.withColumn("leftover", (F.col("online_total") - F.sum("floor_share").over(total)).cast(dec))
     order = Window.orderBy(F.col("remainder").desc(), F.col("stratum").isNull(), F.col("stratum"))
     w = w.withColumn("priority", F.row_number().over(order))

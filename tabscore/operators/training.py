@@ -11,8 +11,7 @@ k-fold grid search on weighted F1:
   grid ``maxDepth`` {5, 10} x ``minInstancesPerNode`` {1, 10}.
 
 In each grid the last parameter varies fastest. Folds come from a seeded per-row
-draw passed to ``CrossValidator`` as ``foldCol``, so they do not depend on
-partitioning. The best point of each family (ties to the earlier point) is refit
+draw, so they do not depend on partitioning. The best point of each family (ties to the earlier point) is refit
 on all training rows; the winner is the family with the best cross-validated F1
 (ties to the earlier family). Holdout F1 is reported, never used to choose.
 
@@ -25,14 +24,16 @@ driver thread each (:func:`map_families`), so their jobs share the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from statistics import fmean
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.features import FEATURES, feature_stages
@@ -75,13 +76,6 @@ DECISION_TREE = Family("DecisionTree", _tree, (("maxDepth", (5, 10)), ("minInsta
 FAMILIES = (LOGISTIC_REGRESSION, RANDOM_FOREST, DECISION_TREE)
 
 
-def param_grid(family: Family, classifier) -> list[dict]:
-    builder = ParamGridBuilder()
-    for name, values in family.grid:
-        builder = builder.addGrid(classifier.getParam(name), list(values))
-    return builder.build()
-
-
 def grid_settings(family: Family) -> list[dict[str, object]]:
     """The grid points as plain ``{name: value}`` dicts, in grid order."""
     points: list[dict[str, object]] = [{}]
@@ -183,22 +177,36 @@ class CandidateResult:
 
 
 def cross_validate(train: DataFrame, family: Family, spec: FeatureSpec = SURVEY_SPEC, num_folds: int = 3,
-                   seed: int = 42, parallelism: int = 2) -> tuple[CrossValidatorModel, list[GridScore]]:
-    """Grid search of one family by ``num_folds``-fold cross-validated F1.
+                   seed: int = 42, parallelism: int = 2) -> list[GridScore]:
+    """Every grid point of one family with its mean ``num_folds``-fold F1.
 
-    The scaler sits inside the tuned pipeline, so it is refitted on each fold's
-    training rows. The returned model holds the best point refit on all rows.
+    The scaler sits inside the tuned pipeline, so it is refitted on each fold's training
+    rows. Folds are filters of ``train``: nothing is cached here, so searches that run at
+    the same time can't drop each other's data. Persist ``train`` before.
     """
-    classifier = family.estimator(spec)
-    grid = param_grid(family, classifier)
     folded = train if FOLD in train.columns else assign_folds(train, num_folds, seed, FOLD)
-    cv = CrossValidator(estimator=model_pipeline(classifier, spec), estimatorParamMaps=grid,
-                        evaluator=f1_evaluator(spec), numFolds=num_folds, foldCol=FOLD,
-                        parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(folded)
-    scores = [GridScore(family.name, i, s, float(m))
-              for i, (s, m) in enumerate(zip(grid_settings(family), cv_model.avgMetrics))]
-    return cv_model, scores
+    settings = grid_settings(family)
+
+    def score(task: tuple[int, int]) -> float:
+        point, fold = task
+        model = fit_pipeline(folded.filter(F.col(FOLD) != fold), family, settings[point], spec)
+        return evaluate_f1(model, folded.filter(F.col(FOLD) == fold), spec)
+
+    tasks = [(point, fold) for fold in range(num_folds) for point in range(len(settings))]
+    scores = dict(zip(tasks, in_threads(score, tasks, parallelism)))
+    return [GridScore(family.name, i, s, fmean(scores[i, fold] for fold in range(num_folds)))
+            for i, s in enumerate(settings)]
+
+
+def in_threads(fn: Callable, items: Sequence, threads: int) -> list:
+    """``fn`` applied to every item from threads that submit Spark jobs, results in order.
+
+    Jobs keep the caller's job group and scheduler pool, so cancelling the group stops them.
+    """
+    inherit = inheritable_thread_target(SparkSession.getActiveSession())
+    with ThreadPoolExecutor(max_workers=max(1, threads), thread_name_prefix="fit") as pool:
+        jobs = [pool.submit(inherit(partial(fn, item))) for item in items]
+        return [job.result() for job in jobs]
 
 
 def best_index(scores: Sequence[float]) -> int:
@@ -212,9 +220,9 @@ def best_index(scores: Sequence[float]) -> int:
 
 def tune_family(train: DataFrame, test: DataFrame | None, family: Family, spec: FeatureSpec = SURVEY_SPEC,
                 num_folds: int = 3, seed: int = 42, parallelism: int = 2) -> CandidateResult:
-    cv_model, scores = cross_validate(train, family, spec, num_folds, seed, parallelism)
+    scores = cross_validate(train, family, spec, num_folds, seed, parallelism)
     i = best_index([g.cv_f1 for g in scores])
-    model = cv_model.bestModel
+    model = fit_pipeline(train, family, scores[i].settings, spec)
     test_f1 = evaluate_f1(model, test, spec) if test is not None else None
     return CandidateResult(family.name, i, scores[i].settings, scores[i].cv_f1, test_f1, model, scores)
 
@@ -239,10 +247,7 @@ def map_families(fn: Callable[[Family], object], families: Sequence[Family], con
     thread per family (each thread only submits Spark jobs)."""
     if not concurrent or len(families) < 2:
         return [fn(f) for f in families]
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=len(families), thread_name_prefix="tune") as pool:
-        return list(pool.map(fn, families))
+    return in_threads(fn, families, len(families))
 
 
 def choose_best(results: Sequence[CandidateResult]) -> CandidateResult:

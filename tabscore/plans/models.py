@@ -22,7 +22,7 @@ from tabscore.operators import cleaning, features, splits, training
 from tabscore.plans import survey as survey_jobs
 from tabscore.plans.requests import decode_and_clean_requests
 from tabscore.sources import artifacts
-from tabscore.sources.tables import spread, table_path
+from tabscore.sources.tables import evenly, table_path
 from tabscore.sources.workspace import input_fingerprint, new_run_path, shared_path
 from tabscore.spec import SURVEY_SPEC
 
@@ -32,6 +32,8 @@ SPEC = SURVEY_SPEC
 KEY = "resp_id"
 ALL_ROWS, OFFLINE_ROWS = "all", "offline"
 PARALLELISM = 4
+# Partitions of the training rows; part of what a forest is learned from.
+PARTITIONS = 8
 
 
 def _clean(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -81,14 +83,14 @@ def score_request_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 @contextmanager
-def train_test_rows(clean: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def train_test_rows(clean: DataFrame, partitions: int = PARTITIONS) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The seeded 80/20 train and test sides of ``clean``, for the duration of a fit.
 
-    The clean rows are spread over the cores (only if they are fewer partitions
-    than cores), persisted once, and both sides are filters of that one cached
-    frame: one scan and at most one shuffle, and no cached data is left behind.
+    The clean rows are dealt out to ``partitions`` partitions, persisted once, and both
+    sides are filters of that one cached frame: one scan and one shuffle, and no cached
+    data is left behind. Models depend on ``partitions``; raise it for large tables.
     """
-    base = training.persist(spread(clean))
+    base = training.persist(evenly(clean, partitions))
     try:
         yield splits.train_test(base, 0.2, seed=42)
     finally:
@@ -132,7 +134,7 @@ def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
     with train_test_rows(_clean(spark, table_dir)) as (train, _):
         training.check_trainable(train, SPEC)
         grids = training.map_families(
-            lambda family: training.cross_validate(train, family, SPEC, parallelism=PARALLELISM)[1],
+            lambda family: training.cross_validate(train, family, SPEC, parallelism=PARALLELISM),
             training.FAMILIES)
         rows = []
         for scores in grids:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.json_codec import encode_json
 from tabscore.operators import cleaning, messages
-from tabscore.sources.tables import read_table, spread
+from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_run_path
 from tabscore.spec import SURVEY_SPEC
 
@@ -17,8 +17,8 @@ POSITION = ("partition", "offset")
 
 
 def requests(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The request log, spread over every core for decoding."""
-    return spread(read_table(spark, table_dir, REQUESTS))
+    """The request log."""
+    return read_table(spark, table_dir, REQUESTS)
 
 
 def decode_requests(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading the input tables.
 
 Tables are Parquet (or headed CSV) files. Each row read here carries ``_row_key``,
-a hash of the file name and the row's position in it. It identifies a row even
+a hash of the file's place in the table and the row's position in the file. It identifies a row even
 when the table holds exact copies, which the seeded draws in
 :mod:`tabscore.functions.draws` rely on. The key costs nothing to read: it comes
 from the scan's hidden ``_metadata`` column, and column pruning still applies.
@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.functions.draws import ROW_KEY
+from tabscore.functions.draws import ROW_KEY, identity_columns
 
 # Read-side marker for unquoted empty CSV fields (written nulls). Spark's default
 # marker is the empty string, which would also turn quoted empty text into null.
@@ -34,17 +34,22 @@ def stream_path(table_dir: str, name: str) -> str:
     return posixpath.join(table_dir, f"{name}.parque[t]")
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_row_key`` from the file scan's metadata (file name, row index).
+def with_row_key(df: DataFrame, root: str | None = None) -> DataFrame:
+    """Add ``_row_key`` from the file scan's metadata (file path, row index).
+
+    Partition folders reuse file names, so the path below ``root``, the table's own path,
+    counts; moving the whole table changes no key. Without ``root`` the full path counts.
 
     Formats without a row index (CSV, JSON) get no key; seeded draws then hash
     the row's columns instead.
     """
     from pyspark.errors import AnalysisException
 
+    file = F.col("_metadata.file_path")
+    if root:
+        file = F.substring_index(file, posixpath.basename(root.rstrip("/")), -1)
     try:
-        return df.withColumn(
-            ROW_KEY, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+        return df.withColumn(ROW_KEY, F.xxhash64(file, F.col("_metadata.row_index")))
     except AnalysisException:
         return df
 
@@ -52,34 +57,32 @@ def with_row_key(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, table_dir: str, name: str, row_key: bool = False) -> DataFrame:
     """The Parquet table ``name`` in ``table_dir``; with ``row_key``, plus ``_row_key``."""
     df = spark.read.parquet(table_path(table_dir, name))
-    return with_row_key(df) if row_key else df
+    return with_row_key(df, table_path(table_dir, name)) if row_key else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a CPU-heavy step (JSON parsing, model fitting) every core.
+def evenly(df: DataFrame, partitions: int) -> DataFrame:
+    """The rows dealt out by key to ``partitions`` sorted partitions.
 
-    A table stored as one row group is scanned by one task. When the frame has
-    fewer partitions than ``min_partitions`` (default: the cluster's cores) it is
-    redistributed round-robin; a large table already has more partitions, and is
-    left as it is, without a shuffle.
+    MLlib draws forest samples per partition. With a fixed number and order of rows in each, a
+    model depends on the table alone, and not on the cluster or on how the table is split.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    keys = identity_columns(df)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def read_csv_table(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, infer_schema: bool = True,
+                   multi_line: bool = False) -> DataFrame:
     """A headed CSV file or folder, cells exactly as written.
 
     With ``infer_schema`` Spark infers column types (one extra pass over the
     file); without it every column is text and the cleaning step reads numbers.
     Blanks around cells are kept, quoted empty text stays empty text and
-    unquoted empty fields are nulls; quoted cells may span lines.
+    unquoted empty fields are nulls. With ``multi_line`` quoted cells may span lines; each file
+    is then read by one task, so it is off unless asked for.
     """
     return (spark.read.option("header", True)
             .option("inferSchema", infer_schema)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("nullValue", UNQUOTED_EMPTY)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -121,3 +121,16 @@ def test_read_number_agrees_with_brute_force_on_random_text(spark):
             assert math.isnan(value), repr(text)
         else:
             assert value == want, repr(text)
+
+
+def test_only_one_complete_object_decodes(spark):
+    """Bodies that hold more than an object, or quote it wrongly, give all nulls."""
+    from tabscore import FeatureSpec
+
+    spec = FeatureSpec(label="y", binary=("a",), ordinal=("b",), continuous=())
+    good = ['{"a":1,"b":2}', ' {"a":1,"b":2} ', '{"x":[{"a":5}],"a":1,"b":2}']
+    bad = ["{'a':1,'b':2}", '{"a":1,"b":2}{"a":1,"b":2}', '{"a":1,"b":2}}', '{"a":1,"b":2} junk}',
+           '{"a":1,"b":2},{"a":1,"b":2}', '{"a":1,"b":2}]}', '{"a":1,"b":2},{"b":2}]}', '[{"a":1,"b":2}]']
+    df = spark.createDataFrame([(i, body) for i, body in enumerate(good + bad)], "i int, value string")
+    got = {r["i"]: (r["a"], r["b"]) for r in decode_features(df, spec, keep=["i"]).collect()}
+    assert got == {i: (1.0, 2.0) if i < len(good) else (None, None) for i in range(len(good + bad))}

@@ -112,3 +112,32 @@ def test_row_key_comes_from_parquet_positions_only(spark, sf0001, tmp_path):
     csv_dir = str(tmp_path / "csv")
     keyed.drop(ROW_KEY).write.option("header", True).csv(csv_dir)
     assert ROW_KEY not in with_row_key(read_csv_table(spark, csv_dir)).columns
+
+
+def test_row_keys_of_a_partitioned_table_are_unique_and_move_with_it(spark, tmp_path):
+    import shutil
+
+    from tabscore.functions.draws import ROW_KEY
+
+    rows = spark.range(1000).selectExpr("id", "id % 5 as part").repartition(1)
+    rows.write.partitionBy("part").parquet(str(tmp_path / "a" / "t.parquet"))
+    shutil.copytree(tmp_path / "a", tmp_path / "b")
+    first, moved = ({r["id"]: r[ROW_KEY] for r in read_table(spark, str(tmp_path / d), "t", row_key=True).collect()}
+                    for d in "ab")
+    assert len(set(first.values())) == 1000
+    assert first == moved
+
+
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    from tabscore.sources.tables import read_csv_table
+
+    path = str(tmp_path / "csv")
+    spark.range(20000).coalesce(1).write.option("header", True).csv(path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        table = read_csv_table(spark, path, infer_schema=False)
+        assert table.rdd.getNumPartitions() > 1
+        assert table.distinct().count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

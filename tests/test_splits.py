@@ -121,3 +121,11 @@ def test_quotas_are_exact_for_huge_counts(spark):
     got = {r["stratum"]: r["quota"] for r in splits.stratum_quotas(df, 0.2).collect()}
     assert got == quotas(counts)
     assert sum(got.values()) == math.ceil(Fraction(1, 5) * sum(counts.values()))
+
+
+def test_tiny_fractions_of_huge_tables_keep_their_share(spark):
+    counts = {0.0: 10 ** 10, 1.0: 3 * 10 ** 9 + 7, 2.0: 12}
+    table = spark.createDataFrame(list(counts.items()), "stratum double, n long")
+    got = {r["stratum"]: r["quota"] for r in splits.stratum_quotas(table, 1e-7).collect()}
+    assert got == quotas(counts, Fraction(1, 10 ** 7))
+    assert sum(got.values()) == 1301
