@@ -104,11 +104,12 @@ def linked_rows(a: Node, b: Node, unit: np.ndarray, cosine: float) -> tuple[np.n
             np.add.at(count, y, 1)
         ends.append((x, y))
 
-    def together(ball: Node, side: Node, children: np.ndarray) -> None:
-        """All rows under ``children`` link with all rows of ``ball``."""
+    def together(ball: Node, side: Node, children: np.ndarray, flipped: bool) -> None:
+        """All rows under ``children`` link with all rows of ``ball``, the left one unless flipped."""
         rows = np.concatenate([side.nodes[c].rows if c in side.nodes else side.centres[c:c + 1] for c in children])
-        count[ball.rows] += len(rows)
-        if both:
+        if both or not flipped:
+            count[ball.rows] += len(rows)
+        if both or flipped:
             count[rows] += len(ball.rows)
         ends.append((np.broadcast_to(ball.rows[0], len(rows)), rows))
         ends.append((ball.rows, np.broadcast_to(rows[0], len(ball.rows))))
@@ -129,19 +130,19 @@ def linked_rows(a: Node, b: Node, unit: np.ndarray, cosine: float) -> tuple[np.n
         # A ball drops what is too far away, links with what is near as a whole, and is
         # opened for the rest. First the left balls with everything, then the right ones
         # with the single vectors that remain.
-        for one, its, other, those in ((left, balls, right, np.arange(len(right.centres))),
-                                       (right, others, left, lone_left)):
+        for flipped, one, its, other, those in ((False, left, balls, right, np.arange(len(right.centres))),
+                                                (True, right, others, left, lone_left)):
             centres = unit[other.centres[those]]
             for ball in its:
                 apart = _distance(centres @ unit[one.centres[ball]])
                 reach = one.radii[ball] + other.radii[those]
                 inside = apart + reach <= limit - _SAFE
                 if inside.any():
-                    together(one.nodes[ball], other, those[inside])
+                    together(one.nodes[ball], other, those[inside], flipped)
                 rest = those[~inside & (apart - reach <= limit + _SAFE)]
                 if len(rest):
                     opened = one.nodes[ball], _part(other, rest)
-                    todo.append(opened if one is left else opened[::-1])
+                    todo.append(opened[::-1] if flipped else opened)
     return count, *(np.concatenate(side) for side in zip(*ends))
 
 

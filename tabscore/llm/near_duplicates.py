@@ -12,9 +12,12 @@ reaches the threshold.
 2. Exact copies are folded into their smallest document.
 3. Signatures are cut into bands. Documents that share a band meet in a bucket.
 4. Pairs inside buckets are verified on the full bags. No bucket is expanded into all its
-   pairs: a few leaders meet the bucket's other documents, links merge documents into
-   classes, and only buckets that still hold several classes get more leaders, four times
-   as many each round, until every pair across classes has been compared.
+   pairs. First its head, the document with the most company in all its buckets and so
+   most likely the original, meets the others. Links merge documents into classes. Only
+   buckets that still hold several classes get more leaders, four times as many each
+   round, until every pair across classes has been compared or ruled out: one minus the
+   similarity is a distance, so two documents whose distances from the head differ too
+   much can't be near copies.
 
 Defined results: a null text links with nothing. Texts without words (empty, blank) link
 only with exact copies. Texts of one to four words have one shingle, all their words.
@@ -36,7 +39,7 @@ from tabscore.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4  # a pair at 0.8 shares a band with probability 0.9998
+BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
 _FIRST_LEADERS, _MORE_LEADERS = 4, 4
 _STREAM, _POINT, _SLOT, _LEVEL = (np.uint64(x) for x in (
     0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7, 0xABC98388FB8FAC03, 0x139408DCBBF7A44B))
@@ -130,13 +133,14 @@ def _full_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
+            away, linked = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=bool)
             for i, (x, y) in enumerate(zip(batch.column("bag_a"), batch.column("bag_b"))):
                 both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)]))
                 shared = int((both[1:] == both[:-1]).sum())
-                keep[i] = shared >= threshold * (len(both) - shared)
+                away[i] = 1 - shared / (len(both) - shared)
+                linked[i] = shared >= threshold * (len(both) - shared)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep))], ["a", "b"])
+                [batch.column("a"), batch.column("b"), pa.array(away), pa.array(linked)], ["a", "b", "away", "linked"])
     return verify
 
 
@@ -146,53 +150,54 @@ def _link_buckets(members: DataFrame, bag: DataFrame, threshold: float, scratch:
     Compares every pair that shares a bucket, unless links found before already put both
     documents in one class.
     """
-    spark = members.sparkSession
-    labels, leaders = None, _FIRST_LEADERS
-    compared = 1  # buckets up to this size are done
+    spark, reach = members.sparkSession, 1 - threshold + 1e-9
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """``(a, b, away, linked)`` of distinct pairs, by their full bags."""
+        return scratch.save(
+            pairs.distinct().join(bag.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
+            .join(bag.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
+            .mapInArrow(_similar(threshold), "a bigint, b bigint, away double, linked boolean"), name)
+
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    company = scratch.save(members.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("company")), "company")
+    heads = members.join(company, "id").groupBy("bucket").agg(
+        F.max_by("id", F.struct("company", -F.col("id"))).alias("head"), F.count(F.lit(1)).alias("size"))
+    members = scratch.save(members.join(heads, "bucket"), "headed")
+    first = compared(members.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")), "first")
+    labels = scratch.save(components(first.filter("linked"), scratch), "labels")
+    members = scratch.save(
+        members.filter("size > 2").join(first.select(F.col("a").alias("head"), F.col("b").alias("id"), "away"),
+                                        ["head", "id"], "left").fillna(0.0, ["away"]), "placed")
+    done, leaders = 2, _FIRST_LEADERS  # buckets up to the size ``done`` are finished
     while True:
-        if labels is None:
-            now = members.withColumn("label", F.col("id"))
-        else:
-            now = (members.join(labels, "id", "left")
-                   .withColumn("label", F.coalesce("label", "id")))
-        open_buckets = (now.groupBy("bucket")
-                        .agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("size"),
-                             F.min("label").alias("low"), F.max("label").alias("high"))
-                        .filter(F.expr("low < high") & (F.col("size") > compared))
-                        .select("bucket", "head", "size"))
-        now = scratch.save(now.join(open_buckets, "bucket"), "open")
+        now = members.filter(F.col("size") > done).join(labels, "id", "left").withColumn(
+            "label", F.coalesce("label", "id"))
+        several = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        now = scratch.save(now.join(several.filter("low < high").select("bucket"), "bucket"), "open")
         if now.isEmpty():
-            return labels if labels is not None else spark.createDataFrame([], "id bigint, label bigint")
-        # The first round has one leader per bucket, its smallest id: in a group of copies
-        # nearly all buckets then share it, and each document is compared about once.
-        if labels is None:
-            leads = F.col("id") == F.col("head")
-        else:
-            draw = F.shiftrightunsigned(F.xxhash64("id", "bucket"), 11) / F.lit(float(1 << 53))
-            leads = draw * F.col("size") < F.lit(float(leaders))
-        lead = now.filter(leads).select("bucket", F.col("id").alias("x"), F.col("n").alias("nx"),
-                                        F.col("label").alias("lx"))
-        pairs = (lead.join(now, "bucket").filter("label <> lx")
-                 .filter(F.least("n", "nx") >= F.lit(threshold) * F.greatest("n", "nx"))
-                 .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-        linked = scratch.save(
-            pairs.join(bag.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .join(bag.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .mapInArrow(_similar(threshold), "a bigint, b bigint"), "linked")
-        if labels is None:
-            labels = scratch.save(components(linked, scratch), "labels")
-            compared = 2
-        else:
+            return labels
+        draw = F.shiftrightunsigned(F.xxhash64("id", "bucket"), 11) / F.lit(float(1 << 53))
+        lead = now.filter((draw * F.col("size") < F.lit(float(leaders))) & (F.col("id") != F.col("head"))).select(
+            "bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("label").alias("lx"),
+            F.col("away").alias("ax"))
+        near = ((F.col("label") != F.col("lx")) & (F.col("id") != F.col("head"))
+                & (F.abs(F.col("away") - F.col("ax")) <= reach) & (F.col("away") + F.col("ax") > 0)
+                & (F.least("n", "nx") >= F.lit(threshold) * F.greatest("n", "nx")))
+        linked = compared(lead.join(now, "bucket").filter(near).select(
+            F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), "more").filter("linked")
+        if not linked.isEmpty():
             # Links between classes: merge the classes, then relabel their documents.
             of = labels.select(F.col("id").alias("i"), "label")
-            classes = (linked.join(of.toDF("a", "la"), "a", "left").join(of.toDF("b", "lb"), "b", "left")
+            classes = (linked.select("a", "b").join(of.toDF("a", "la"), "a", "left")
+                       .join(of.toDF("b", "lb"), "b", "left")
                        .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b")))
             merged = scratch.save(components(classes, scratch).toDF("label", "to"), "merged")
             moved = labels.join(merged, "label", "left").select("id", F.coalesce("to", "label").alias("label"))
             new = merged.join(labels, merged["label"] == labels["id"], "left_anti").select(
                 F.col("label").alias("id"), F.col("to").alias("label"))
             labels = scratch.save(moved.unionByName(new), "labels")
-            compared, leaders = leaders, leaders * _MORE_LEADERS
+        done, leaders = leaders, leaders * _MORE_LEADERS
         scratch.drop(now)
 
 
