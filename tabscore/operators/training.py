@@ -33,7 +33,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.operators.features import FEATURES, feature_stages
@@ -203,9 +203,8 @@ def in_threads(fn: Callable, items: Sequence, threads: int) -> list:
 
     Jobs keep the caller's job group and scheduler pool, so cancelling the group stops them.
     """
-    inherit = inheritable_thread_target(SparkSession.getActiveSession())
     with ThreadPoolExecutor(max_workers=max(1, threads), thread_name_prefix="fit") as pool:
-        jobs = [pool.submit(inherit(partial(fn, item))) for item in items]
+        jobs = [pool.submit(inheritable_thread_target(partial(fn, item))) for item in items]
         return [job.result() for job in jobs]
 
 
