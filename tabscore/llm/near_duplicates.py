@@ -118,12 +118,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bag as distinct 64-bit codes: a shingle's k-th occurrence has a code of its own."""
+    """Each bag as 32-bit codes: a shingle's k-th occurrence has a code of its own.
+
+    Codes of different shingles rarely agree: in bags of ``n`` shingles about one in
+    ``2**32 / n`` counts as shared without being so, far below what moves a similarity.
+    """
     for batch in slices(batches, "text"):
         owner, shingle, repeats = bags(batch.column("text"))
         first = np.cumsum(repeats) - repeats
         nth = np.arange(int(repeats.sum())) - np.repeat(first, repeats)
-        code = mix(np.repeat(shingle, repeats) + nth.astype(np.uint64) * _STREAM)
+        code = (mix(np.repeat(shingle, repeats) + nth.astype(np.uint64) * _STREAM) >> np.uint64(32)).astype(np.uint32)
         ends = np.searchsorted(np.repeat(owner, repeats), np.arange(batch.num_rows + 1))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array([code[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
@@ -135,7 +139,7 @@ def _similar(threshold: float):
         for batch in batches:
             away, linked = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=bool)
             for i, (x, y) in enumerate(zip(batch.column("bag_a"), batch.column("bag_b"))):
-                both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)]))
+                both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 away[i] = 1 - shared / (len(both) - shared)
                 linked[i] = shared >= threshold * (len(both) - shared)
