@@ -228,8 +228,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     banded = distinct.select("id", "n", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("bucket")
     members = scratch.save(banded.join(shared, "bucket"), "members")
-    bag = scratch.save(texts.join(members.select("id").distinct(), "id")
-                       .mapInArrow(_full_bags, "id bigint, bag binary"), "bags")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bag = scratch.save_bucketed(texts.join(members.select("id").distinct(), "id").repartition(parts, "id")
+                                .mapInArrow(_full_bags, "id bigint, bag binary"), "id", "bags")
     labels = _link_buckets(members, bag, threshold, scratch)
     scratch.drop(members, bag)
 

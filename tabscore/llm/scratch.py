@@ -6,6 +6,8 @@ costs nothing, and a retry sees the rows that were decided the first time.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.sources.workspace import new_run_path
@@ -18,6 +20,8 @@ class Scratch:
         self.spark = spark
         self.root = new_run_path(spark, "llm", name)
         self._made: dict[int, str] = {}
+        self._tables: dict[int, str] = {}
+        self._keep: list[DataFrame] = []  # holds the ids of saved frames
 
     def path(self, name: str) -> str:
         return f"{self.root}/{len(self._made)}-{name}"
@@ -28,7 +32,22 @@ class Scratch:
         df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(saved)] = path
-        self._keep = getattr(self, "_keep", []) + [saved]
+        self._keep.append(saved)
+        return saved
+
+    def save_bucketed(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """Like :meth:`save`, in buckets of ``key``: later joins on it don't shuffle this table.
+
+        Have ``df`` partitioned by ``key`` in ``spark.sql.shuffle.partitions`` parts, so that
+        every task writes one bucket.
+        """
+        path, table = self.path(name), f"{name}_{posixpath.basename(self.root)}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(table)
+        saved = self.spark.table(table)
+        self._made[id(saved)] = path
+        self._tables[id(saved)] = table
+        self._keep.append(saved)
         return saved
 
     def drop(self, *tables: DataFrame) -> None:
@@ -37,3 +56,5 @@ class Scratch:
         for table in tables:
             path = jvm.org.apache.hadoop.fs.Path(self._made[id(table)])
             path.getFileSystem(conf).delete(path, True)
+            if id(table) in self._tables:
+                self.spark.sql(f"DROP TABLE {self._tables[id(table)]}")
