@@ -241,7 +241,7 @@ def embedding_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
 
     # At most 1024 cells: their radii and the pairs that can hold links fit the driver.
     found = placed.groupBy("cell").agg(F.max("away"), F.count(F.lit(1))).collect()
-    cell, radius, size = (np.array(v) for v in zip(*found))
+    cell, radius, size = (np.array(v) for v in zip(*sorted(found)))  # so that each pair has its lower cell first
     parts = -(-size // _BLOCK_ROWS)
     reach = radius[:, None] + radius[None, :] + np.sqrt(2 - 2 * cosine) + _SAFE
     x, y = np.nonzero(np.triu(_distance(pivots[cell] @ pivots[cell].T) <= reach))

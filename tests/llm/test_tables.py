@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from tabscore.llm import embedding_duplicates, nearest_neighbours, sharding, source_mixing, warc
 
@@ -56,7 +57,10 @@ def vectors(spark):
     return rows, spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
 
 
-def test_embedding_links_equal_brute_force(spark):
+@pytest.mark.parametrize("cell_rows, block_rows", [(16_384, 4096), (200, 40)])
+def test_embedding_links_equal_brute_force(spark, monkeypatch, cell_rows, block_rows):
+    monkeypatch.setattr(embedding_duplicates, "_CELL_ROWS", cell_rows)
+    monkeypatch.setattr(embedding_duplicates, "_BLOCK_ROWS", block_rows)
     rows, table = vectors(spark)
     x = np.array(rows[:600])
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
