@@ -94,7 +94,8 @@ def linked_rows(a: Node, b: Node, unit: np.ndarray, cosine: float) -> tuple[np.n
     """
     limit = float(np.sqrt(2 - 2 * cosine))
     count = np.zeros(len(unit), dtype=np.int64)
-    ends: list[tuple[np.ndarray, np.ndarray]] = []
+    none = np.zeros(0, dtype=np.int64)
+    ends = [(none, none)]  # blocks may have no links at all
     both = a is not b
     rough = unit.astype(np.float32)
 

@@ -73,6 +73,16 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch, cell_rows, block_
     assert got["component_id"].tolist() == [*reach.argmax(axis=1), 600, 601, 602, 603]
 
 
+def test_groups_that_lie_far_apart_have_no_links():
+    rng = np.random.default_rng(5)
+    tight = rng.standard_normal((200, 16)) * 0.001
+    tight[:, 0] += np.repeat([1.0, -1.0], 100)
+    unit = tight / np.linalg.norm(tight, axis=1, keepdims=True)
+    one, other = (embedding_duplicates.cover_tree(unit, np.arange(at, at + 100)) for at in (0, 100))
+    count, x, y = embedding_duplicates.linked_rows(one, other, unit, 0.9)
+    assert not count.any() and len(x) == len(y) == 0
+
+
 def test_neighbours_are_found(spark):
     rows, table = vectors(spark)
     x = np.array(rows[:600])
