@@ -97,13 +97,24 @@ def test_held_out_documents_are_judged_well(spark, data_root, job, label):
     assert (judged["predicted"] == judged[label]).mean() > 0.97
 
 
-def test_disguised_words_are_restored():
+def restorer_of(*words):
     counts = np.zeros((28, 28, 28))
-    for word in ["idiot", "stupid", "hello", "there"] * 50:  # made up to stand for a corpus
+    for word in words * 50:
         symbols = [0, 0, *(ord(c) - 96 for c in word), 0]
         for x, y, z in zip(symbols, symbols[1:], symbols[2:]):
             counts[x, y, z] += 1
-    restorer = toxicity.Restorer(counts)
+    return toxicity.Restorer(counts, dict.fromkeys(words, 50))
+
+
+def test_disguised_words_are_restored():
+    restorer = restorer_of("idiot", "stupid", "hello", "there")  # made up to stand for a corpus
     assert [restorer.word(w) for w in ["1d10t", "$tupid!", "stuuupid", "HELLO", "th3re,", "2020"]] == [
         "idiot", "stupid", "stupid", "hello", "there", "2020"]
-    assert restorer.spaced("so i d i o t s.t.u.p.i.d end") == ["idiotstupid"] or restorer.spaced("an i-d-i-o-t") == ["idiot"]
+
+
+def test_spaced_words_are_told_apart():
+    restorer = restorer_of("a", "you", "idiot", "stupid", "moron", "loser", "or", "on")  # made up to stand for a corpus
+    for text, words in {"so i d i o t s.t.u.p.i.d end": ["idiot", "stupid"], "an i-d-i-o-t": ["idiot"],
+                        "a m o r o n": ["a", "moron"], "y o u 1 d 1 0 t!": ["you", "idiot"],
+                        "y o u b l a r g l o s e r": ["you", "blarg", "loser"]}.items():
+        assert restorer.spaced(text) == words
