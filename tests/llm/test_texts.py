@@ -107,9 +107,12 @@ def restorer_of(*words):
 
 
 def test_disguised_words_are_restored():
-    restorer = restorer_of("idiot", "stupid", "hello", "there")  # made up to stand for a corpus
-    assert [restorer.word(w) for w in ["1d10t", "$tupid!", "stuuupid", "HELLO", "th3re,", "2020"]] == [
-        "idiot", "stupid", "stupid", "hello", "there", "2020"]
+    restorer = restorer_of("idiot", "stupid", "hello", "there", "hate", "shit", "ass")  # made up to stand for a corpus
+    for word, meant in {"1d10t": "idiot", "$tupid!": "stupid", "stuuupid": "stupid", "HELLO": "hello", "th3re,": "there",
+                        "hat3": "hate", "5h17": "shit", "stuupid": "stupid", "a$$": "ass", "a$$!": "ass",
+                        "!diot": "idiot", "stupid$$$": "stupid"}.items():
+        assert meant in restorer.spellings(word)
+    assert restorer.spellings("2020") == ("2020",) and restorer.spellings("there!?")[0] == "there"
 
 
 def test_spaced_words_are_told_apart():
@@ -117,4 +120,5 @@ def test_spaced_words_are_told_apart():
     for text, words in {"so i d i o t s.t.u.p.i.d end": ["idiot", "stupid"], "an i-d-i-o-t": ["idiot"],
                         "a m o r o n": ["a", "moron"], "y o u 1 d 1 0 t!": ["you", "idiot"],
                         "y o u b l a r g l o s e r": ["you", "blarg", "loser"]}.items():
-        assert restorer.spaced(text) == words
+        found = restorer.spaced(text)
+        assert len(found) == len(words) and all(word in spellings for word, spellings in zip(words, found))
