@@ -33,7 +33,9 @@ def read_split_csv(spark, path: str, split: str, split_col: str = "split",
     Without ``infer_schema`` every column is text, exactly as written; with it
     Spark infers column types first (one extra pass), as a headed CSV export is
     usually read. Either way the cleaning step reads the known columns as numbers.
+    Cells may hold line breaks, so a file is read by one task, as it was written by one.
     """
     from tabscore.sources.tables import read_csv_table
 
-    return read_csv_table(spark, f"{path}/{split_col}={split}", infer_schema=infer_schema)
+    return read_csv_table(spark, f"{path}/{split_col}={split}", infer_schema=infer_schema,
+                          multi_line=True)

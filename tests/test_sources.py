@@ -75,6 +75,15 @@ def test_writers_replace_only_their_own_earlier_output(spark, tmp_path):
     assert spark.read.option("header", True).csv(f"{target}/split=offline").count() == 1
 
 
+def test_split_sets_keep_cells_with_line_breaks(spark, tmp_path):
+    from tabscore.sources.csv_sink import read_split_csv, write_split_csv
+
+    rows = [("1", "two\nlines"), ("2", "a\r\nb, \"c\""), ("3", None), ("4", ""), ("5", " plain ")]
+    df = spark.createDataFrame([(*row, "offline") for row in rows], "id string, v string, split string")
+    write_split_csv(df, str(tmp_path / "sets"))
+    assert sorted(map(tuple, read_split_csv(spark, str(tmp_path / "sets"), "offline").collect())) == rows
+
+
 def test_roles_table_declares_the_survey_spec(spark, sf001):
     from tabscore.spec import SURVEY_SPEC, FeatureSpec
 
