@@ -50,10 +50,10 @@ def audit(spark, folder, waves):
     labels = spark.createDataFrame(LABELS, "doc_id bigint, quality int, toxic int")
     schema = "doc_id bigint, text string, source string"
     for wave in waves:
-        spark.createDataFrame(wave, schema).repartition(3).write.mode("append").parquet(f"{folder}/docs")
+        spark.createDataFrame(wave, schema).repartition(2).write.mode("append").parquet(f"{folder}/docs")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/docs")
-        count_failures(stream, labels, f"{folder}/counts", f"{folder}/checkpoint")
-    rows = audit_orders(spark.read.parquet(f"{folder}/counts")).collect()
+        counts = count_failures(stream, labels, f"{folder}/audit")
+    rows = audit_orders(counts).collect()
     return {(r.part, r.filter_order, r.step): (r.kept, r.removed, r.redundant, r.unique_fails, r.good_lost,
                                                r.toxic_lost, r.shapley) for r in rows}
 
