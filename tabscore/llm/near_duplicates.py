@@ -11,13 +11,14 @@ reaches the threshold.
    into it, and two texts agree in a slot with probability equal to their similarity.
 2. Exact copies are folded into their smallest document.
 3. Signatures are cut into bands. Documents that share a band meet in a bucket.
-4. Pairs inside buckets are verified on the full bags. No bucket is expanded into all its
-   pairs. First its head, the document with the most company in all its buckets and so
-   most likely the original, meets the others. Links merge documents into classes. Only
-   buckets that still hold several classes get more leaders, four times as many each
-   round, until every pair across classes has been compared or ruled out: one minus the
-   similarity is a distance, so two documents whose distances from the head differ too
-   much can't be near copies.
+4. Links merge documents into classes, and a bucket is never expanded into all its pairs. First
+   its head, the document with the most company in all its buckets and so most likely the
+   original, is compared with the others on their full bags.
+5. In buckets that still hold several classes, the documents outside the commonest class look
+   for links to other classes. Blocks of compact signatures are compared inside a task, and only
+   the few pairs whose signatures agree most are verified on full bags. A document whose best
+   pairs all fail asks again for the next best, four times as many each round, until no pair
+   that may reach the threshold is left.
 
 Defined results: a null text links with nothing. Texts without words (empty, blank) link
 only with exact copies. Texts of one to four words have one shingle, all their words.
@@ -40,7 +41,8 @@ from tabscore.sources.tables import read_table
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
-_FIRST_LEADERS, _MORE_LEADERS = 4, 4
+_FIRST_ASKED, _MORE_ASKED = 2, 4
+_BLOCK = 1024  # signatures in a block
 _STREAM, _POINT, _SLOT, _LEVEL = (np.uint64(x) for x in (
     0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7, 0xABC98388FB8FAC03, 0x139408DCBBF7A44B))
 
@@ -106,15 +108,18 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, buckets and compact signature (a byte for each slot) of every text."""
     for batch in slices(batches, "text"):
         owner, shingle, repeats = bags(batch.column("text"))
         n = np.bincount(owner, repeats, minlength=batch.num_rows).astype(np.int64)
-        keys = band_keys(signatures(owner, shingle, repeats, batch.num_rows))
-        keys = keys[n > 0]
+        found = signatures(owner, shingle, repeats, batch.num_rows)
+        keys = band_keys(found)[n > 0]
         lists = pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum(np.where(n > 0, BANDS, 0))]).astype(np.int32), keys.ravel())
+        short = (mix(found.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("digest"), pa.array(n), lists], ["id", "digest", "n", "bands"])
+            [batch.column("id"), batch.column("digest"), pa.array(n), lists,
+             pa.array([row.tobytes() for row in short], pa.binary())], ["id", "digest", "n", "bands", "signature"])
 
 
 def _full_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,71 +142,114 @@ def _full_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            away, linked = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=bool)
+            linked = np.zeros(batch.num_rows, dtype=bool)
             for i, (x, y) in enumerate(zip(batch.column("bag_a"), batch.column("bag_b"))):
                 both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y)]))
                 shared = int((both[1:] == both[:-1]).sum())
-                away[i] = 1 - shared / (len(both) - shared)
                 linked[i] = shared >= threshold * (len(both) - shared)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(away), pa.array(linked)], ["a", "b", "away", "linked"])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked)], ["a", "b", "linked"])
     return verify
 
 
-def _link_buckets(members: DataFrame, bag: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """``(id, label)`` of the documents in ``members(bucket, id, n)`` that link with others.
+def _block(rows: pa.ListScalar) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The numbers of a block's documents, and their signatures as a matrix."""
+    signature = np.frombuffer(b"".join(rows.values.field("signature").to_pylist()), np.uint8)
+    names = [f.name for f in rows.values.type if f.name != "signature"]
+    return {n: rows.values.field(n).to_numpy() for n in names}, signature.reshape(len(rows.values), -1)
+
+
+def _best_pairs(threshold: float, most: int):
+    """For each document of block ``a``, the ``most`` documents of ``b`` in other classes whose
+    signatures agree best with its own, among those that it hasn't been compared with.
 
-    Compares every pair that shares a bucket, unless links found before already put both
-    documents in one class.
+    A pair at the threshold agrees in at least ``least`` slots with probability 0.999.
     """
-    spark, reach = members.sparkSession, 1 - threshold + 1e-9
+    slots = BANDS * ROWS
+    least = int(slots * threshold - 3 * (slots * threshold * (1 - threshold)) ** 0.5)
 
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """``(a, b, away, linked)`` of distinct pairs, by their full bags."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, others, agreed = [], [], []
+            for x, y in zip(batch.column("a"), batch.column("b")):
+                (a, signature), (b, signatures_b) = _block(x), _block(y)
+                for i in range(len(signature)):
+                    agree = (signatures_b == signature[i]).sum(axis=1)
+                    new = (agree < a["agree"][i]) | (agree == a["agree"][i]) & (b["id"] > a["other"][i])
+                    sizes = np.minimum(b["n"], a["n"][i]) >= threshold * np.maximum(b["n"], a["n"][i])
+                    near = np.flatnonzero((agree >= least) & (b["label"] != a["label"][i]) & new & sizes)
+                    near = near[np.lexsort((b["id"][near], -agree[near]))[:most]]
+                    ids.append(np.full(len(near), a["id"][i]))
+                    others.append(b["id"][near])
+                    agreed.append(agree[near])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(v).astype(np.int64)) for v in (ids, agreed, others)], ["id", "agree", "other"])
+    return run
+
+
+def _merged(labels: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
+    """``labels(id, label)`` after the links ``linked(a, b)`` have joined classes."""
+    of = labels.select(F.col("id").alias("i"), "label")
+    classes = (linked.select("a", "b").join(of.toDF("a", "la"), "a", "left").join(of.toDF("b", "lb"), "b", "left")
+               .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b")))
+    merged = scratch.save(components(classes, scratch).toDF("label", "to"), "merged")
+    moved = labels.join(merged, "label", "left").select("id", F.coalesce("to", "label").alias("label"))
+    new = merged.join(labels, merged["label"] == labels["id"], "left_anti").select(
+        F.col("label").alias("id"), F.col("to").alias("label"))
+    return scratch.save(moved.unionByName(new), "labels")
+
+
+def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, threshold: float,
+                  scratch: Scratch) -> DataFrame:
+    """``(id, label)`` of the documents in ``members(bucket, id)`` that link with others."""
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that reach the threshold, by their full bags."""
         return scratch.save(
             pairs.distinct().join(bag.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
             .join(bag.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .mapInArrow(_similar(threshold), "a bigint, b bigint, away double, linked boolean"), name)
+            .mapInArrow(_similar(threshold), "a bigint, b bigint, linked boolean").filter("linked"), name)
 
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     company = scratch.save(members.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("company")), "company")
     heads = members.join(company, "id").groupBy("bucket").agg(
         F.max_by("id", F.struct("company", -F.col("id"))).alias("head"), F.count(F.lit(1)).alias("size"))
     members = scratch.save(members.join(heads, "bucket"), "headed")
-    first = compared(members.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")), "first")
-    labels = scratch.save(components(first.filter("linked"), scratch), "labels")
-    members = scratch.save(
-        members.filter("size > 2").join(first.select(F.col("a").alias("head"), F.col("b").alias("id"), "away"),
-                                        ["head", "id"], "left").fillna(0.0, ["away"]), "placed")
-    done, leaders = 2, _FIRST_LEADERS  # buckets up to the size ``done`` are finished
+    first = linked(members.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")), "first")
+    labels = scratch.save(components(first, scratch), "labels")
+
+    asked = None  # the last pair that every document asked for, or none if it has no more
+    most = _FIRST_ASKED
     while True:
-        now = members.filter(F.col("size") > done).join(labels, "id", "left").withColumn(
-            "label", F.coalesce("label", "id"))
-        several = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        now = scratch.save(now.join(several.filter("low < high").select("bucket"), "bucket"), "open")
-        if now.isEmpty():
+        now = members.filter("size > 2").join(labels, "id", "left").select(
+            "bucket", "id", "size", F.coalesce("label", "id").alias("label"))
+        counts = now.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+        top = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("top"),
+                                           F.count(F.lit(1)).alias("classes")).filter("classes > 1")
+        parts = F.ceil(F.col("size") / _BLOCK)
+        now = scratch.save(now.join(top, "bucket").join(signature, "id").withColumn(
+            "part", F.pmod(F.xxhash64("id"), parts)), "open")
+        asks = now.filter("label <> top")
+        if asked is None:
+            asks = asks.withColumns({"agree": F.lit(1 << 30), "other": F.lit(0).cast("bigint")})
+        else:
+            asks = asks.join(asked, "id")
+        if asks.isEmpty():
             return labels
-        draw = F.shiftrightunsigned(F.xxhash64("id", "bucket"), 11) / F.lit(float(1 << 53))
-        lead = now.filter((draw * F.col("size") < F.lit(float(leaders))) & (F.col("id") != F.col("head"))).select(
-            "bucket", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("label").alias("lx"),
-            F.col("away").alias("ax"))
-        near = ((F.col("label") != F.col("lx")) & (F.col("id") != F.col("head"))
-                & (F.abs(F.col("away") - F.col("ax")) <= reach) & (F.col("away") + F.col("ax") > 0)
-                & (F.least("n", "nx") >= F.lit(threshold) * F.greatest("n", "nx")))
-        linked = compared(lead.join(now, "bucket").filter(near).select(
-            F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), "more").filter("linked")
-        if not linked.isEmpty():
-            # Links between classes: merge the classes, then relabel their documents.
-            of = labels.select(F.col("id").alias("i"), "label")
-            classes = (linked.select("a", "b").join(of.toDF("a", "la"), "a", "left")
-                       .join(of.toDF("b", "lb"), "b", "left")
-                       .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b")))
-            merged = scratch.save(components(classes, scratch).toDF("label", "to"), "merged")
-            moved = labels.join(merged, "label", "left").select("id", F.coalesce("to", "label").alias("label"))
-            new = merged.join(labels, merged["label"] == labels["id"], "left_anti").select(
-                F.col("label").alias("id"), F.col("to").alias("label"))
-            labels = scratch.save(moved.unionByName(new), "labels")
-        done, leaders = leaders, leaders * _MORE_LEADERS
+        a = asks.groupBy("bucket", "part").agg(
+            F.collect_list(F.struct("id", "label", "n", "agree", "other", "signature")).alias("a")).drop("part")
+        b = now.groupBy("bucket", "part").agg(
+            F.collect_list(F.struct("id", "label", "n", "signature")).alias("b")).drop("part")
+        best = scratch.save(
+            a.join(b, "bucket").select("a", "b").mapInArrow(_best_pairs(threshold, most), "id bigint, agree bigint, other bigint")
+            .groupBy("id").agg(F.slice(F.sort_array(F.collect_set(
+                F.struct((-F.col("agree")).alias("differ"), "other"))), 1, most).alias("best")), "best")
+        pairs = best.select("id", F.explode("best.other").alias("other"))
+        more = linked(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "more")
+        if not more.isEmpty():
+            labels = _merged(labels, more, scratch)
+        last = F.element_at("best", -1)
+        asked = best.filter(F.size("best") == most).select(
+            "id", (-last["differ"]).alias("agree"), last["other"].alias("other"))
+        most *= _MORE_ASKED
         scratch.drop(now)
 
 
@@ -218,20 +266,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     digest = F.coalesce(F.unhex(F.md5("text")), F.col("id").cast("string").cast("binary"))
     sketch = scratch.save(texts.select("id", digest.alias("digest"), "text").mapInArrow(
-        _sketch, "id bigint, digest binary, n bigint, bands array<bigint>"), "sketch")
+        _sketch, "id bigint, digest binary, n bigint, bands array<bigint>, signature binary"), "sketch")
 
     copies = sketch.groupBy("digest").agg(F.min("id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
     repeated = scratch.save(sketch.select("id", "digest").join(copies.filter("copies > 1"), "digest")
                             .select("id", "copy_of"), "copies")
     distinct = sketch.join(repeated.filter("id <> copy_of"), "id", "left_anti")
 
-    banded = distinct.select("id", "n", F.explode("bands").alias("bucket"))
+    banded = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("bucket")
     members = scratch.save(banded.join(shared, "bucket"), "members")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bag = scratch.save_bucketed(texts.join(members.select("id").distinct(), "id").repartition(parts, "id")
                                 .mapInArrow(_full_bags, "id bigint, bag binary"), "id", "bags")
-    labels = _link_buckets(members, bag, threshold, scratch)
+    labels = _link_buckets(members, sketch.select("id", "n", "signature"), bag, threshold, scratch)
     scratch.drop(members, bag)
 
     return (sketch.select("id").join(repeated, "id", "left")
