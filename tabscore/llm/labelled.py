@@ -23,4 +23,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: int, sc
               .select(id_col, F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(most))
     # ``most`` rows of two numbers: small by its parameter.
-    return scratch.save(docs.join(F.broadcast(chosen), id_col).select("label", *columns), "training")
+    texts = docs.select(id_col, *columns)
+    return scratch.save(texts.join(F.broadcast(chosen), id_col).select("label", *columns), "training")

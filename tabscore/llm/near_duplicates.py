@@ -20,7 +20,8 @@ reaches the threshold.
    pairs all fail asks again for the next best, four times as many each round, until no pair
    that may reach the threshold is left.
 
-Defined results: a null text links with nothing. Texts without words (empty, blank) link
+Defined results: a null text, or a row without an id, links with nothing. Rows that share an id
+are one document. Texts without words (empty, blank) link
 only with exact copies. Texts of one to four words have one shingle, all their words.
 """
 
@@ -259,7 +260,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     itself included), ``copy_of`` (the smallest document with exactly this text) and
     ``kept`` (true for the one document of each class that stays).
 
-    Ids are whole numbers, unique and not null. See the module's notes for the rules on
+    Ids are whole numbers. See the module's notes for the rules on missing and repeated ids and on
     null, empty and short texts.
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
@@ -268,10 +269,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sketch = scratch.save(texts.select("id", digest.alias("digest"), "text").mapInArrow(
         _sketch, "id bigint, digest binary, n bigint, bands array<bigint>, signature binary"), "sketch")
 
-    copies = sketch.groupBy("digest").agg(F.min("id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
-    repeated = scratch.save(sketch.select("id", "digest").join(copies.filter("copies > 1"), "digest")
-                            .select("id", "copy_of"), "copies")
-    distinct = sketch.join(repeated.filter("id <> copy_of"), "id", "left_anti")
+    known = sketch.filter("id is not null")
+    copies = known.groupBy("digest").agg(F.min("id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
+    repeated = scratch.save(known.select("id", "digest").join(copies.filter("copies > 1"), "digest")
+                            .groupBy("id").agg(F.min("copy_of").alias("copy_of")), "copies")
+    distinct = known.join(repeated.filter("id <> copy_of"), "id", "left_anti")
 
     banded = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("bucket")
@@ -286,14 +288,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .select("id", F.coalesce("copy_of", "id").alias("copy_of"))
             .join(labels.select(F.col("id").alias("copy_of"), "label"), "copy_of", "left")
             .select(F.col("id").alias(id_col), F.coalesce("label", "copy_of").alias("class_id"), "copy_of")
-            .withColumn("kept", F.col(id_col) == F.col("class_id")))
+            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("class_id"), F.lit(True))))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          threshold: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of near copies, all columns as they were."""
+    """``docs`` with one document of each class of near copies, all columns as they were.
+
+    Of rows that share an id, one stays.
+    """
     found = near_duplicate_classes(docs, id_col, text_col, threshold)
-    return docs.join(found.filter(~F.col("kept")).select(id_col), id_col, "left_anti").select(*docs.columns)
+    kept = docs.join(found.filter(~F.col("kept")).select(id_col), id_col, "left_anti").select(*docs.columns)
+    repeated = Scratch(docs.sparkSession, "near_duplicates").save(
+        docs.filter(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+        .select(id_col), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(
+        kept.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col]))
 
 
 def document_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:

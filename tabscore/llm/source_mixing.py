@@ -14,7 +14,8 @@ train in.
 Running sums are taken over hash ranges of each source, so no source is sorted by one task.
 
 Defined results: null sources form one source, the last. Null and empty texts have no words
-and are not taken. Ids must be unique; the same input gives the same mix.
+and are not taken. Repeated rows and rows without an id are documents of their own. The same
+input gives the same mix.
 """
 
 from __future__ import annotations
@@ -70,16 +71,18 @@ def position(done: Column, tilt: Column) -> Column:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 weights: tuple[float, ...] = WEIGHTS, tilts: tuple[float, ...] = TILTS,
-                most: int = MOST_PASSES, seed: int = 42) -> DataFrame:
+                most: int = MOST_PASSES, seed: int = 42, row: Column | None = None) -> DataFrame:
     """One row per document, in training order: ``id, size, source, source_size, target,
     passes`` (how often it is used), ``taken`` (words used, repeats counted) and
-    ``positions`` (one number in [0, 1) per use, ascending)."""
+    ``positions`` (one number in [0, 1) per use, ascending).
+
+    Give ``row``, a number of its own for every row, to get it back as a column ``row``."""
     scratch = Scratch(docs.sparkSession, "source_mixing")
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
     rows = scratch.save(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        draw.alias("draw")), "sizes")
+        draw.alias("draw"), (F.lit(0) if row is None else row).cast("bigint").alias("row")), "sizes")
     targets = scratch.save(source_targets(rows, weights, tilts, most), "targets")
     ranged = (rows.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
               .drop("name").withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS)))
@@ -87,7 +90,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     of_range = ranged.groupBy("source_no", "range").agg(F.sum("size").alias("in_range"))
     earlier = Window.partitionBy("source_no").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     starts = of_range.select("source_no", "range", (F.sum("in_range").over(earlier) - F.col("in_range")).alias("start"))
-    inside = (Window.partitionBy("source_no", "range").orderBy("draw", "id")
+    inside = (Window.partitionBy("source_no", "range").orderBy("draw", "id", "row")
               .rowsBetween(Window.unboundedPreceding, 0))
     # The middle of the document on its source's line: within half a document of the target.
     middle = F.col("start") + F.sum("size").over(inside) - F.col("size") / 2
@@ -99,20 +102,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         F.sequence(F.lit(0), F.col("passes") - 1),
         lambda n: position((n * F.col("source_size") + F.col("middle")) / F.col("target"), F.col("tilt"))))
     mixed = scratch.save(used.select(
-        "id", "size", "source", "source_size", "target", "passes",
+        "id", "row", "size", "source", "source_size", "target", "passes",
         (F.col("size") * F.col("passes")).alias("taken"),
         F.coalesce(uses, F.array().cast("array<double>")).alias("positions")), "mixed")
     scratch.drop(rows, targets)
+    mixed = mixed.drop("row") if row is None else mixed
     return mixed.withColumnRenamed("id", id_col).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), id_col)
 
 
-def training_order(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def training_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                   **options) -> DataFrame:
     """The mixed documents in training order, repeats included, with the columns of ``docs``."""
-    uses = (mix_sources(docs, id_col, **options).filter("passes > 0")
-            .select(F.col(id_col).alias("_mixed_id"), F.explode("positions").alias("_position")))
     scratch = Scratch(docs.sparkSession, "training_order")
-    copies = scratch.save(docs.join(uses, docs[id_col] == uses["_mixed_id"]), "copies")
-    return copies.orderBy("_position", "_mixed_id").select(*docs.columns)
+    rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
+                        "documents")
+    mixed = mix_sources(rows.select("row", *(F.col("doc")[c].alias(c) for c in (id_col, source_col, text_col))),
+                        id_col, source_col, text_col, row=F.col("row"), **options)
+    uses = mixed.filter("passes > 0").select("row", F.explode("positions").alias("position"))
+    return rows.join(uses, "row").orderBy("position", "row").select("doc.*")
 
 
 def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:
