@@ -1,5 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
+Read the result sorted by ``position`` to train in the order of the mix.
+
 Every stage takes ``(spark, docs, table_dir)`` and returns a DataFrame, which is written as
 Parquet and read again as the next stage's ``docs``. Labels to learn from are in
 ``<table_dir>/labels.parquet``.
@@ -7,6 +9,7 @@ Parquet and read again as the next stage's ``docs``. Labels to learn from are in
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +46,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
     return source_mixing.training_order(docs)
 
 
+def _place(docs: DataFrame) -> DataFrame:
+    """Add ``position``, which rises from row to row in the order that ``docs`` was written in.
+
+    Spark numbers the files that it writes by their place in the order, but reads them in any.
+    """
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    part = F.regexp_extract(file, r"part-(\d+)", 1).try_cast("bigint")
+    try:
+        return docs.select("doc_id", "text", (F.shiftleft(part, 40) + row).alias("position"))
+    except AnalysisException:  # not read from files
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """The documents' ids and token ids."""
-    tokens = byte_pairs.encode_texts(docs, byte_pairs.default_rank_file())
-    return tokens.withColumn("n_tokens", F.size("token_ids"))
+    """The documents' ids and token ids, with the ``position`` of each in the training order."""
+    texts = _place(docs).select(F.struct("position", "doc_id").alias("document"), "text")
+    tokens = byte_pairs.encode_texts(texts, byte_pairs.default_rank_file(), id_col="document")
+    return tokens.select("document.*", "token_ids", F.size("token_ids").alias("n_tokens"))
 
 
 STAGES = [
