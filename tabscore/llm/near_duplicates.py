@@ -14,8 +14,8 @@ reaches the threshold.
 4. Links merge documents into classes, and a bucket is never expanded into all its pairs. First
    its head, the document with the most company in all its buckets and so most likely the
    original, is compared with the others on their full bags.
-5. In buckets that still hold several classes, the documents outside the commonest class look
-   for links to other classes. Blocks of compact signatures are compared inside a task, and only
+5. In buckets that still hold several classes, the documents outside the head's class look for
+   links to other classes. Blocks of compact signatures are compared inside a task, and only
    the few pairs whose signatures agree most are verified on full bags. A document whose best
    pairs all fail asks again for the next best, four times as many each round, until no pair
    that may reach the threshold is left.
@@ -171,13 +171,16 @@ def _best_pairs(threshold: float, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, others, agreed = [], [], []
-            for x, y in zip(batch.column("a"), batch.column("b")):
+            for band, x, y in zip(batch.column("band").to_pylist(), batch.column("a"), batch.column("b")):
                 (a, signature), (b, signatures_b) = _block(x), _block(y)
                 for i in range(len(signature)):
                     agree = (signatures_b == signature[i]).sum(axis=1)
                     new = (agree < a["agree"][i]) | (agree == a["agree"][i]) & (b["id"] > a["other"][i])
                     sizes = np.minimum(b["n"], a["n"][i]) >= threshold * np.maximum(b["n"], a["n"][i])
                     near = np.flatnonzero((agree >= least) & (b["label"] != a["label"][i]) & new & sizes)
+                    # A pair counts only in the first of the buckets that it shares.
+                    shared = (signatures_b[near] == signature[i]).reshape(len(near), BANDS, ROWS).all(axis=2)
+                    near = near[shared.argmax(axis=1) == band]
                     near = near[np.lexsort((b["id"][near], -agree[near]))[:most]]
                     ids.append(np.full(len(near), a["id"][i]))
                     others.append(b["id"][near])
@@ -201,7 +204,7 @@ def _merged(labels: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame
 
 def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, threshold: float,
                   scratch: Scratch) -> DataFrame:
-    """``(id, label)`` of the documents in ``members(bucket, id)`` that link with others."""
+    """``(id, label)`` of the documents in ``members(band, bucket, id)`` that link with others."""
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that reach the threshold, by their full bags."""
         return scratch.save(
@@ -221,13 +224,11 @@ def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, thre
     most = _FIRST_ASKED
     while True:
         now = members.filter("size > 2").join(labels, "id", "left").select(
-            "bucket", "id", "size", F.coalesce("label", "id").alias("label"))
-        counts = now.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-        top = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("top"),
-                                           F.count(F.lit(1)).alias("classes")).filter("classes > 1")
-        parts = F.ceil(F.col("size") / _BLOCK)
+            "band", "bucket", "id", "size", "head", F.coalesce("label", "id").alias("label"))
+        top = now.groupBy("bucket").agg(F.max(F.when(F.col("id") == F.col("head"), F.col("label"))).alias("top"),
+                                        F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
         now = scratch.save(now.join(top, "bucket").join(signature, "id").withColumn(
-            "part", F.pmod(F.xxhash64("id"), parts)), "open")
+            "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK))), "open")
         asks = now.filter("label <> top")
         if asked is None:
             asks = asks.withColumns({"agree": F.lit(1 << 30), "other": F.lit(0).cast("bigint")})
@@ -235,12 +236,12 @@ def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, thre
             asks = asks.join(asked, "id")
         if asks.isEmpty():
             return labels
-        a = asks.groupBy("bucket", "part").agg(
+        a = asks.groupBy("band", "bucket", "part").agg(
             F.collect_list(F.struct("id", "label", "n", "agree", "other", "signature")).alias("a")).drop("part")
         b = now.groupBy("bucket", "part").agg(
             F.collect_list(F.struct("id", "label", "n", "signature")).alias("b")).drop("part")
         best = scratch.save(
-            a.join(b, "bucket").select("a", "b").mapInArrow(_best_pairs(threshold, most), "id bigint, agree bigint, other bigint")
+            a.join(b, "bucket").select("band", "a", "b").mapInArrow(_best_pairs(threshold, most), "id bigint, agree bigint, other bigint")
             .groupBy("id").agg(F.slice(F.sort_array(F.collect_set(
                 F.struct((-F.col("agree")).alias("differ"), "other"))), 1, most).alias("best")), "best")
         pairs = best.select("id", F.explode("best.other").alias("other"))
@@ -275,7 +276,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                             .groupBy("id").agg(F.min("copy_of").alias("copy_of")), "copies")
     distinct = known.join(repeated.filter("id <> copy_of"), "id", "left_anti")
 
-    banded = distinct.select("id", F.explode("bands").alias("bucket"))
+    banded = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("bucket")
     members = scratch.save(banded.join(shared, "bucket"), "members")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -76,13 +76,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     passes`` (how often it is used), ``taken`` (words used, repeats counted) and
     ``positions`` (one number in [0, 1) per use, ascending).
 
-    Give ``row``, a number of its own for every row, to get it back as a column ``row``."""
+    Give ``row``, a value of its own for every row, to get it back as a column ``row``."""
     scratch = Scratch(docs.sparkSession, "source_mixing")
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
     rows = scratch.save(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        draw.alias("draw"), (F.lit(0) if row is None else row).cast("bigint").alias("row")), "sizes")
+        draw.alias("draw"), (F.lit(0) if row is None else row).alias("row")), "sizes")
     targets = scratch.save(source_targets(rows, weights, tilts, most), "targets")
     ranged = (rows.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
               .drop("name").withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS)))
@@ -111,11 +111,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
 
 def training_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                   **options) -> DataFrame:
-    """The mixed documents in training order, repeats included, with the columns of ``docs``."""
-    scratch = Scratch(docs.sparkSession, "training_order")
-    rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
-                        "documents")
+                   row: Column | None = None, **options) -> DataFrame:
+    """The mixed documents in training order, repeats included, with the columns of ``docs``.
+
+    ``row`` is a value of its own for every row that reading ``docs`` again doesn't change, such
+    as the place in its file. Without it a numbered copy of ``docs`` is written first.
+    """
+    doc = F.struct(*docs.columns).alias("doc")
+    if row is None:
+        rows = Scratch(docs.sparkSession, "training_order").save(
+            docs.select(F.monotonically_increasing_id().alias("row"), doc), "documents")
+    else:
+        rows = docs.select(row.alias("row"), doc)
     mixed = mix_sources(rows.select("row", *(F.col("doc")[c].alias(c) for c in (id_col, source_col, text_col))),
                         id_col, source_col, text_col, row=F.col("row"), **options)
     uses = mixed.filter("passes > 0").select("row", F.explode("positions").alias("position"))
