@@ -43,7 +43,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents in training order, as often as the mix of sources takes them."""
-    return source_mixing.training_order(docs)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        docs.select(place)
+    except AnalysisException:  # not read from files
+        place = None
+    return source_mixing.training_order(docs, row=place)
 
 
 def _place(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ numbers.
 with cheap byte tests so that ordinary bodies pay nothing:
 
 * Spark reads the *quoted* strings ``"NaN"``/``"Infinity"`` as numbers; such values
-  are rewritten to ``null``.
+  are rewritten to ``null``, unless ``quoted_special`` lets them count.
 * The parser stops after the first complete value, so ``{...} junk`` or ``{...}{...}``
   would decode. The body is therefore parsed as the first of two elements of an array, the
   second of which is a marker: only after one complete object does the parser reach it.
@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 from tabscore.spec import FeatureSpec
 
 _QUOTED_SPECIAL = r':\s*"[+-]?(?:NaN|Infinity|INF)"'
+# The spellings that the parser takes but that are no JSON number even without quotes.
+_QUOTED_OTHER = r':\s*"(?:[+-]NaN|\+Infinity|[+-]?INF)"'
 _MARKER = "_end_of_body"
 _JSON_SPACE = " \t\n\r"
 # ISO-8601 with microseconds and the zone offset ("Z" for UTC).
@@ -44,22 +46,23 @@ def body_text(value: Column | str) -> Column:
     return c.cast(T.StringType())
 
 
-def _strict_body(text: Column) -> Column:
+def _strict_body(text: Column, quoted_special: bool) -> Column:
     special = text.contains('"NaN"') | text.contains('Infinity"') | text.contains('INF"')
-    unquoted = F.when(special, F.regexp_replace(text, _QUOTED_SPECIAL, ":null")).otherwise(text)
+    unquoted = F.when(special, F.regexp_replace(text, _QUOTED_OTHER if quoted_special else _QUOTED_SPECIAL, ":null")).otherwise(text)
     # An object, and not the end of this array and the start of another.
     whole = F.btrim(text, F.lit(_JSON_SPACE))
     return F.when(whole.startswith("{") & whole.endswith("}"), F.concat(F.lit("["), unquoted, F.lit(f',{{"{_MARKER}":true}}]')))
 
 
 def decode_features(df: DataFrame, spec: FeatureSpec, value: str = "value",
-                    keep: Sequence[Column | str] = ()) -> DataFrame:
+                    keep: Sequence[Column | str] = (), quoted_special: bool = False) -> DataFrame:
     """Columns ``keep`` followed by every feature of ``spec`` decoded from ``value``.
 
-    One output row per input row, whatever the body holds.
+    One output row per input row, whatever the body holds. With ``quoted_special`` the texts
+    ``"NaN"``, ``"Infinity"`` and ``"-Infinity"`` are numbers like the bare tokens.
     """
     schema = T.StructType([*spec.message_schema().fields, T.StructField(_MARKER, T.BooleanType())])
-    parsed = F.from_json(_strict_body(body_text(value)), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    parsed = F.from_json(_strict_body(body_text(value), quoted_special), T.ArrayType(schema), {"allowSingleQuotes": "false"})
     return df.select(*keep, F.inline(_before_marker(parsed, schema))).drop(_MARKER)
 
 

@@ -2,7 +2,7 @@
 
 A cell reads as a number when, with surrounding white space removed, it is a
 decimal with optional sign, fraction and exponent (``27``, ``27.0``, ``2.7e+01``),
-or ``NaN`` or ``Infinity``. Null, empty and any other text (``NA``, ``n/a``, ``?``,
+or ``NaN`` or ``Infinity`` in upper or lower case. Null, empty and any other text (``NA``, ``n/a``, ``?``,
 prose) read as null. No range is checked.
 
 Spark's own ``try_cast`` is more permissive than that (it also takes ``1d``,
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 # Accepted number text: optional sign, digits with optional fraction, optional
 # exponent; or Infinity with optional sign; or NaN. White space may surround it.
-NUMBER_TEXT = r"^\s*(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)\s*$"
+NUMBER_TEXT = r"^\s*(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:infinity))|(?i:nan))\s*$"
 
 
 def read_number(column: Column | str, data_type: T.DataType | None = None) -> Column:

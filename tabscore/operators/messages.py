@@ -15,14 +15,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabscore.functions.json_codec import body_text, decode_features, encode_json
+from tabscore.functions.numbers import read_number
 from tabscore.operators.cleaning import cast_known_columns, complete_condition, missing_columns
 from tabscore.spec import SURVEY_SPEC, FeatureSpec
 
 INGEST = "ingest_timestamp"
 
 
+def utc_day(timestamp: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    micros = F.unix_micros(timestamp)
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+class UnreadableCellsError(ValueError):
+    """Raised when feature cells hold text that is no number; ``path`` lists all of them."""
+
+    def __init__(self, count: int, path: str):
+        self.count, self.path = count, path
+        super().__init__(f"{count} feature cells hold text that is not a number, listed in {path}")
+
+
+def unreadable_cells(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, ``column_name`` and ``value`` of every feature cell that is neither empty nor a number."""
+    spec.require_features(df.columns)
+    text = [c for c in spec.features if isinstance(df.schema[c].dataType, T.StringType)]
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text]
+    listed = F.inline(F.array(*cells)) if cells else F.inline(F.lit(None).cast("array<struct<column_name:string,value:string>>"))
+    return df.select(*keep, listed).filter((F.col("value") != "") & read_number("value").isNull())
+
+
 def feature_payload(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> DataFrame:
     """Exactly the features, as doubles, in feature order; fails first if any is missing."""
     spec.require_features(df.columns)
@@ -39,7 +64,8 @@ def feature_messages(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC, value: str
 
 
 def decode_messages(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC, value: str = "value",
-                    timestamp: str | None = "timestamp", keep: Sequence[str] = ()) -> DataFrame:
+                    timestamp: str | None = "timestamp", keep: Sequence[str] = (),
+                    quoted_special: bool = False) -> DataFrame:
     """Records to ``keep`` columns, every feature, then ``ingest_timestamp``.
 
     One row per record; bodies that do not decode give null features.
@@ -47,7 +73,7 @@ def decode_messages(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC, value: str =
     extra: list[Column | str] = list(keep)
     if timestamp is not None:
         extra.append(F.col(timestamp).alias(INGEST))
-    decoded = decode_features(df, spec, value, keep=extra)
+    decoded = decode_features(df, spec, value, keep=extra, quoted_special=quoted_special)
     tail = [INGEST] if timestamp is not None else []
     return decoded.select(*keep, *spec.features, *tail)
 

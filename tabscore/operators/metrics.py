@@ -53,7 +53,11 @@ def class_metrics(confusion: DataFrame, group: Sequence[str], label: str = "labe
 def weighted_f1(df: DataFrame, group: Sequence[str], label: str = "label",
                 prediction: str = "prediction") -> DataFrame:
     """Per group: rows and support-weighted F1."""
-    per_class = class_metrics(confusion_counts(df, group, label, prediction), group, label, prediction)
+    return weighted_f1_of(class_metrics(confusion_counts(df, group, label, prediction), group, label, prediction), group)
+
+
+def weighted_f1_of(per_class: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The same from the table of :func:`class_metrics`."""
     return per_class.groupBy(*group).agg(
         F.sum("support").cast("bigint").alias("rows"),
         (F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"))

@@ -4,7 +4,7 @@ A tuning log holds, per training run, one row per (family, grid point, fold) wit
 the fold's F1 (scope ``cv``) and one row per refit point with its holdout F1
 (scope ``holdout``). Rules:
 
-* cv rows equal in run, family, grid point, fold and F1 count once; null F1
+* cv rows equal in run, family, grid point, fold and F1 count once; null or NaN F1
   (a failed fit) is ignored;
 * a grid point's cv F1 is the plain mean of its measurements;
 * a family's best point has the highest cv F1, ties to the lower grid index;
@@ -59,8 +59,13 @@ def exact_mean(column: str) -> Column:
     return F.sum(scaled).cast("double") / F.count(column) / F.lit(_FIXED_POINT)
 
 
+def _scope(scores: DataFrame, scope: str) -> DataFrame:
+    """The rows of one scope, with NaN scores as null."""
+    return scores.filter(F.col("scope") == scope).withColumn("f1", F.when(~F.isnan("f1"), F.col("f1")))
+
+
 def cv_measurements(scores: DataFrame) -> DataFrame:
-    return scores.filter(F.col("scope") == "cv").dropDuplicates(["run_id", "family", "grid_index", "fold", "f1"])
+    return _scope(scores, "cv").dropDuplicates(["run_id", "family", "grid_index", "fold", "f1"])
 
 
 def grid_means(scores: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def best_points(scores: DataFrame) -> DataFrame:
 def holdout_scores(scores: DataFrame) -> DataFrame:
     """Holdout F1 per refit point; equal copies count once, a null score counts as
     absent, and if a point was logged with different scores the highest is kept."""
-    holdout = scores.filter(F.col("scope") == "holdout").dropDuplicates(POINT + ["f1"])
+    holdout = _scope(scores, "holdout").dropDuplicates(POINT + ["f1"])
     return holdout.groupBy(*POINT).agg(F.max("f1").alias("test_f1"))
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.operators import metrics, tuning
+from tabscore.functions.numbers import read_number
+from tabscore.operators import distributions, metrics, tuning
 from tabscore.sources.tables import read_table
 
 PREDICTIONS = "holdout_predictions"
 SCORES = "tuning_scores"
 GROUP = ["run_id", "family"]
+SUBGROUPS = ("Sex", "Age", "Education", "Income")
 
 
 def predictions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -49,6 +51,33 @@ def f1_vs_majority(spark: SparkSession, table_dir: str) -> DataFrame:
     return metrics.f1_against_majority(predictions(spark, table_dir), GROUP)
 
 
+def roc_auc_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How well each run and family's probabilities rank the members of each class above all others."""
+    return distributions.roc_auc_by_class(predictions(spark, table_dir), GROUP)
+
+
+def subgroup_f1(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Weighted F1 of each run and family for people of each sex, age, education and income.
+
+    A respondent whose survey rows disagree on an answer counts as unknown there. Answers are
+    settled to one row per respondent first, so repeated survey rows never multiply predictions.
+    """
+    survey = read_table(spark, table_dir, "survey_rows")
+    numbers = [read_number(F.col(c), survey.schema[c].dataType).alias(c) for c in SUBGROUPS]
+    answers = survey.select("resp_id", *numbers).groupBy("resp_id").agg(*[
+        f(F.when(~F.isnan(c), F.col(c))).alias(f"{c}_{name}")
+        for c in SUBGROUPS for name, f in (("low", F.min), ("high", F.max))])
+    settled = answers.select("resp_id", *[F.when(F.col(f"{c}_low") == F.col(f"{c}_high"), F.col(f"{c}_low")).alias(c)
+                                          for c in SUBGROUPS])
+    counted = (predictions(spark, table_dir).join(settled, "resp_id", "left")
+               .groupBy(*GROUP, *SUBGROUPS, "label", "prediction").agg(F.count(F.lit(1)).alias("n")))
+    each = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in SUBGROUPS])
+    group = [*GROUP, "attribute", "value"]
+    confusion = (counted.select(*GROUP, F.inline(each), "label", "prediction", "n")
+                 .groupBy(*group, "label", "prediction").agg(F.sum("n").alias("rows")))
+    return metrics.weighted_f1_of(metrics.class_metrics(confusion, group), group)
+
+
 def grid_mean_cv_f1(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean cross-validation F1 of every logged grid point."""
     return tuning.grid_means(scores(spark, table_dir))

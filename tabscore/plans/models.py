@@ -13,18 +13,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.operators import cleaning, features, splits, training
+from tabscore.functions.draws import ROW_KEY
+from tabscore.operators import cleaning, distributions, features, importance, messages, splits, training
 from tabscore.plans import survey as survey_jobs
-from tabscore.plans.requests import decode_and_clean_requests
-from tabscore.sources import artifacts
+from tabscore.plans.requests import decode_and_clean_requests, requests
+from tabscore.sources import artifacts, keyed_table
 from tabscore.sources.tables import evenly, table_path
 from tabscore.sources.workspace import input_fingerprint, new_run_path, shared_path
-from tabscore.spec import SURVEY_SPEC
+from tabscore.spec import SURVEY_SPEC, FeatureSpec, MissingColumnsError
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,26 @@ PARALLELISM = 4
 PARTITIONS = 8
 
 
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How a training job splits, tunes and spreads its rows.
+
+    ``partitions`` bounds how many tasks can work on one fit; raise it with the table's size.
+    """
+
+    folds: int = 3
+    test_fraction: float = 0.2
+    parallelism: int = PARALLELISM
+    partitions: int = PARTITIONS
+
+
+# Whether blood pressure is high, told from other answers.
+BLOOD_PRESSURE_SPEC = FeatureSpec(
+    label="HighBP",
+    binary=("HighChol", "Smoker", "Stroke", "HeartDiseaseorAttack", "PhysActivity", "DiffWalk", "Sex"),
+    ordinal=("GenHlth", "Age", "Income"), continuous=("BMI",))
+
+
 def _clean(spark: SparkSession, table_dir: str) -> DataFrame:
     return survey_jobs.clean_training_rows(spark, table_dir)
 
@@ -83,8 +105,9 @@ def score_request_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 @contextmanager
-def train_test_rows(clean: DataFrame, partitions: int = PARTITIONS) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The seeded 80/20 train and test sides of ``clean``, for the duration of a fit.
+def train_test_rows(clean: DataFrame, partitions: int = PARTITIONS,
+                    test_fraction: float = 0.2) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The seeded train and test sides of ``clean``, for the duration of a fit.
 
     The clean rows are dealt out to ``partitions`` partitions, persisted once, and both
     sides are filters of that one cached frame: one scan and one shuffle, and no cached
@@ -92,7 +115,7 @@ def train_test_rows(clean: DataFrame, partitions: int = PARTITIONS) -> Iterator[
     """
     base = training.persist(evenly(clean, partitions))
     try:
-        yield splits.train_test(base, 0.2, seed=42)
+        yield splits.train_test(base, test_fraction, seed=42)
     finally:
         base.unpersist()
 
@@ -129,18 +152,20 @@ def decision_tree_fit(spark: SparkSession, table_dir: str) -> DataFrame:
 def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every grid point of each family scored by 3-fold cross-validated F1 on the train rows.
 
-    Each family's best point is refit on all train rows by the cross-validator.
+    Each family's best point is refit on all train rows and saved under the shared folder.
     """
+    home = new_run_path(spark, "models", "families")
+
+    def tune(family: training.Family) -> training.CandidateResult:
+        found = training.tune_family(train, None, family, SPEC, parallelism=PARALLELISM)
+        artifacts.save_model(found.model, f"{home}/{family.name}")
+        return found
+
     with train_test_rows(_clean(spark, table_dir)) as (train, _):
         training.check_trainable(train, SPEC)
-        grids = training.map_families(
-            lambda family: training.cross_validate(train, family, SPEC, parallelism=PARALLELISM),
-            training.FAMILIES)
-        rows = []
-        for scores in grids:
-            best = training.best_index([g.cv_f1 for g in scores])
-            rows += [(g.family, g.grid_index, training.settings_text(g.settings), g.cv_f1, g.grid_index == best)
-                     for g in scores]
+        tuned = training.map_families(tune, training.FAMILIES)
+    rows = [(g.family, g.grid_index, training.settings_text(g.settings), g.cv_f1, g.grid_index == best.grid_index)
+            for best in tuned for g in best.grid]
     return spark.createDataFrame(rows, "family string, grid_index int, params string, cv_f1 double, is_best boolean")
 
 
@@ -189,23 +214,27 @@ def report_text(results: list[training.CandidateResult], best: training.Candidat
     return lines
 
 
-def train_and_save(labelled: DataFrame, home: str) -> DataFrame:
-    """Split clean labelled rows 80/20, tune every family, and save the winner.
+def train_and_save(labelled: DataFrame, home: str, spec: FeatureSpec = SPEC,
+                   settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Split clean labelled rows into train and test, tune every family, and save the winner.
 
     Writes ``<home>/model`` (scaling and classifier as one pipeline, replacing an
     earlier model), ``<home>/report`` (text) and ``<home>/candidates`` (one row per
-    family: best params, cv F1, test F1, whether it won), and returns the latter.
+    family: best params, cv F1, test F1, whether it won, train and test rows), and returns the latter.
     """
     spark = labelled.sparkSession
-    with train_test_rows(labelled) as (train, test):
-        training.check_trainable(train, SPEC)
-        results = training.compare_models(train, test, training.FAMILIES, SPEC, parallelism=PARALLELISM)
+    with train_test_rows(labelled, settings.partitions, settings.test_fraction) as (train, test):
+        training.check_trainable(train, spec)
+        results = training.compare_models(train, test, training.FAMILIES, spec, settings.folds,
+                                          parallelism=settings.parallelism)
+        rows = train.count(), test.count()
     best = training.choose_best(results)
     artifacts.save_model(best.model, f"{home}/model")
     artifacts.write_report(spark, report_text(results, best), f"{home}/report")
     table = spark.createDataFrame(
-        [(r.family, training.settings_text(r.settings), r.cv_f1, r.test_f1, r is best) for r in results],
-        "family string, best_params string, cv_f1 double, test_f1 double, is_best boolean")
+        [(r.family, training.settings_text(r.settings), r.cv_f1, r.test_f1, r is best, *rows) for r in results],
+        "family string, best_params string, cv_f1 double, test_f1 double, is_best boolean, "
+        "train_rows bigint, test_rows bigint")
     artifacts.write_table(table.coalesce(1), f"{home}/candidates")
     log.info("saved %s model to %s", best.family, home)
     return spark.read.parquet(f"{home}/candidates")
@@ -214,7 +243,28 @@ def train_and_save(labelled: DataFrame, home: str) -> DataFrame:
 def run_training(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> DataFrame:
     """Clean, split 80/20, tune every family, save the winner with its report in the
     model registry of this table. Returns one row per family."""
-    return train_and_save(_labelled_rows(spark, table_dir, rows), model_home(spark, table_dir, rows))
+    trained = train_and_save(_labelled_rows(spark, table_dir, rows), model_home(spark, table_dir, rows))
+    return trained.drop("train_rows", "test_rows")
+
+
+def declared_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Clean labelled rows of the declared columns alone; fails naming all that ``df`` lacks."""
+    missing = [c for c in spec.known if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(missing, "declared columns")
+    return cleaning.prepare_training(df.select(*spec.known, *({ROW_KEY} & set(df.columns))), spec)
+
+
+def train_by_declared_roles(spark: SparkSession, table_dir: str, spec: FeatureSpec = BLOOD_PRESSURE_SPEC,
+                            settings: TrainingSettings = TrainingSettings(folds=5, test_fraction=0.25),
+                            home: str | None = None) -> DataFrame:
+    """Tune and save a classifier for the label and features that ``spec`` declares.
+
+    Score rows that hold only the declared features with ``cleaning.prepare_scoring(df, spec)`` and
+    the model at ``<home>/model``.
+    """
+    rows = declared_rows(survey_jobs.survey(spark, table_dir, row_key=True), spec)
+    return train_and_save(rows, home or new_run_path(spark, "models", "declared_roles"), spec, settings)
 
 
 def train_best_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -308,3 +358,46 @@ def online_split_f1(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     return result.join(rows, "split").select("split", "rows", "weighted_f1", "majority_label",
                                               "majority_f1", "lift")
+
+
+def feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much the saved best model's F1 on the test rows falls when one feature is scrambled."""
+    model = saved_best_model(spark, table_dir)
+    _, test = splits.train_test(_clean(spark, table_dir), 0.2, seed=42)
+    return importance.scrambled_f1(model, test, SPEC)
+
+
+def feature_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each UTC day's clean requests lie from the training rows, feature by feature."""
+    asked = decode_and_clean_requests(spark, table_dir).withColumn("day", messages.utc_day(messages.INGEST))
+    found = distributions.distribution_distance(asked, _clean(spark, table_dir), "day", SPEC.features)
+    return found.select("day", "feature", F.col("rows").alias("requests"), F.col("distance").alias("drift"))
+
+
+# Records of one topic partition that share a folder of the table of predictions.
+_OFFSETS_PER_FOLDER = 1_000_000
+
+
+def predict_records(records: DataFrame, model: PipelineModel) -> DataFrame:
+    """One row per broker record, with a class where all features are there, and null elsewhere."""
+    position = ["topic", "partition", "offset"]
+    decoded = messages.decode_messages(records.withColumn("sender", F.col("key").cast("string")), SPEC,
+                                       keep=[*position, "sender"])
+    prediction = F.when(cleaning.complete_condition(SPEC.features), F.col("prediction").cast("int"))
+    return model.transform(decoded).select(*position, "sender", messages.INGEST, prediction.alias("prediction"))
+
+
+def score_request_backlog(spark: SparkSession, table_dir: str, path: str | None = None) -> DataFrame:
+    """Score the whole request log into a table with one row per record.
+
+    Copies of a record count once. The table at ``path`` (by default one for this log and model
+    under the shared folder) is keyed by topic, partition and offset, so a rerun replaces rows.
+    """
+    position = ["topic", "partition", "offset"]
+    model = saved_best_model(spark, table_dir)
+    scored = predict_records(requests(spark, table_dir).dropDuplicates(position), model)
+    folder = F.floor(F.col("offset") / _OFFSETS_PER_FOLDER).alias("offsets")
+    log = input_fingerprint(spark, table_path(table_dir, "score_requests"))
+    path = path or shared_path(spark, "predictions", f"requests-{log}-{training_fingerprint()}")
+    table = keyed_table.replace_rows(scored.select("*", folder), path, position, ["topic", "partition", "offsets"])
+    return table.drop("offsets")

@@ -22,13 +22,16 @@ def requests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def decode_requests(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every record: partition, offset, the 21 features as doubles, ingest time."""
-    return messages.decode_messages(requests(spark, table_dir), SPEC, keep=POSITION)
+    """Every record: partition, offset, the 21 features as doubles, ingest time.
+
+    Quoted NaN and infinities count as numbers here, so that senders who quote them show up.
+    """
+    return messages.decode_messages(requests(spark, table_dir), SPEC, keep=POSITION, quoted_special=True)
 
 
 def decode_and_clean_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """The records the scoring stream keeps: all 21 features present and not NaN."""
-    return messages.clean_messages(decode_requests(spark, table_dir), SPEC)
+    return messages.clean_messages(messages.decode_messages(requests(spark, table_dir), SPEC, keep=POSITION), SPEC)
 
 
 def quarantine_bad_requests(spark: SparkSession, table_dir: str) -> DataFrame:

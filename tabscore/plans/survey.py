@@ -180,6 +180,11 @@ def split_sets_path(spark: SparkSession, table_dir: str) -> str:
                        "survey_offline_online")
 
 
+def split_report_path(spark: SparkSession, table_dir: str) -> str:
+    """Folder beside the CSV sets with their row counts and class distributions, as JSON."""
+    return f"{split_sets_path(spark, table_dir)}_report"
+
+
 def split_survey_offline_online(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stratified 80/20 offline/online split of all raw rows, written as CSV sets.
 
@@ -194,9 +199,12 @@ def split_survey_offline_online(spark: SparkSession, table_dir: str) -> DataFram
     offline_online_assignment(spark, table_dir).select(*raw_columns, "split").write.parquet(f"{run}/assignment")
     assigned = spark.read.parquet(f"{run}/assignment")
     write_split_csv(assigned, split_sets_path(spark, table_dir))
-    counts = (assigned.groupBy("split", splits.read_stratum(F.col(SPEC.label)).alias("label"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    counts.write.mode("overwrite").json(f"{run}/class_counts")
+    # Rows per set and class, per set (no label) and overall (set "all").
+    counted = assigned.select("split", splits.read_stratum(F.col(SPEC.label)).alias("label")).cube("split", "label").agg(
+        F.count(F.lit(1)).alias("rows"), F.grouping("split").alias("every_split"), F.grouping("label").alias("every_label"))
+    report = counted.select(F.when(F.col("every_split") == 1, "all").otherwise(F.col("split")).alias("split"),
+                            (F.col("every_label") == 1).alias("total"), "label", "rows")
+    report.coalesce(1).write.mode("overwrite").json(split_report_path(spark, table_dir))
     return assigned.select(KEY, SPEC.label, "split")
 
 
@@ -210,7 +218,7 @@ def offline_csv_training_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     from tabscore.sources.csv_sink import read_split_csv
 
-    split_survey_offline_online(spark, table_dir).write.format("noop").mode("overwrite").save()
+    split_survey_offline_online(spark, table_dir)
     offline = read_split_csv(spark, split_sets_path(spark, table_dir), splits.OFFLINE,
                              infer_schema=True)
     return cleaning.prepare_training(offline, SPEC).select(KEY, *SPEC.features, SPEC.label_output)
