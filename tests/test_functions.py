@@ -93,12 +93,12 @@ def test_encode_writes_explicit_nulls_and_bare_nan(spark):
 
 def brute_force_number(text):
     """The number rule in plain Python: trimmed text is a signed decimal with optional
-    fraction and exponent, or Infinity (signed), or NaN."""
+    fraction and exponent, or Infinity (signed), or NaN, these two in upper or lower case."""
     import re
 
     if text is None:
         return None
-    pattern = r"\s*(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)\s*"
+    pattern = r"\s*(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:infinity))|(?i:nan))\s*"
     if not re.fullmatch(pattern, text, flags=re.ASCII):
         return None
     return float(text.strip(" \t\n\r\x0b\x0c"))
