@@ -15,8 +15,9 @@ reaches the threshold.
    its head, the document with the most company in all its buckets and so most likely the
    original, is compared with the others on their full bags.
 5. In buckets that still hold several classes, the documents outside the head's class look for
-   links to other classes. Blocks of compact signatures are compared inside a task, and only
-   the few pairs whose signatures agree most are verified on full bags. A document whose best
+   links to other classes. These documents get a second, much longer signature, kept as one bit
+   for each slot, as most of them lie just below the threshold. Blocks of signatures are compared
+   inside a task, and only the few pairs that agree most are verified on full bags. A document whose best
    pairs all fail asks again for the next best, four times as many each round, until no pair
    that may reach the threshold is left.
 
@@ -44,6 +45,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
 _FIRST_ASKED, _MORE_ASKED = 2, 4
 _BLOCK = 1024  # signatures in a block
+_FINE_SLOTS = 2048  # tells a similarity of 0.76 from 0.8
 _STREAM, _POINT, _SLOT, _LEVEL = (np.uint64(x) for x in (
     0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7, 0xABC98388FB8FAC03, 0x139408DCBBF7A44B))
 
@@ -140,6 +142,20 @@ def _full_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "bag"])
 
 
+def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bit for each slot of a long signature, from full bags."""
+    for run in slices(batches, "bag"):
+        for at in range(0, run.num_rows, 1024):
+            batch = run.slice(at, 1024)
+            codes = [np.frombuffer(bag.as_buffer(), np.uint32) for bag in batch.column("bag")]
+            code = np.concatenate(codes).astype(np.uint64)
+            owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
+            found = signatures(owner, code, np.ones(len(code), np.int64), len(codes), _FINE_SLOTS)
+            bits = np.packbits((mix(found.view(np.uint64)) & np.uint64(1)).astype(bool), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([row.tobytes() for row in bits], pa.binary())], ["id", "fine"])
+
+
 def _similar(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,39 +168,45 @@ def _similar(threshold: float):
     return verify
 
 
-def _block(rows: pa.ListScalar) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The numbers of a block's documents, and their signatures as a matrix."""
-    signature = np.frombuffer(b"".join(rows.values.field("signature").to_pylist()), np.uint8)
-    names = [f.name for f in rows.values.type if f.name != "signature"]
-    return {n: rows.values.field(n).to_numpy() for n in names}, signature.reshape(len(rows.values), -1)
+def _block(rows: pa.ListScalar) -> dict[str, np.ndarray]:
+    """The columns of a block's documents, signatures as matrices of bytes."""
+    fields = {f.name: rows.values.field(f.name) for f in rows.values.type}
+    return {name: np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(len(v), -1)
+            if pa.types.is_binary(v.type) else v.to_numpy() for name, v in fields.items()}
+
+
+def _least(slots: int, share: float) -> int:
+    """Slots in which a pair agrees at least, with probability 0.999, if each agrees with probability ``share``."""
+    return int(slots * share - 3 * (slots * share * (1 - share)) ** 0.5)
 
 
 def _best_pairs(threshold: float, most: int):
     """For each document of block ``a``, the ``most`` documents of ``b`` in other classes whose
-    signatures agree best with its own, among those that it hasn't been compared with.
-
-    A pair at the threshold agrees in at least ``least`` slots with probability 0.999.
+    long signatures agree best with its own, among those that it hasn't been compared with and
+    that may reach the threshold by both signatures.
     """
-    slots = BANDS * ROWS
-    least = int(slots * threshold - 3 * (slots * threshold * (1 - threshold)) ** 0.5)
+    least = _least(BANDS * ROWS, threshold)
+    least_fine = _least(_FINE_SLOTS, (1 + threshold) / 2)  # single bits also agree by chance
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, others, agreed = [], [], []
             for band, x, y in zip(batch.column("band").to_pylist(), batch.column("a"), batch.column("b")):
-                (a, signature), (b, signatures_b) = _block(x), _block(y)
-                for i in range(len(signature)):
-                    agree = (signatures_b == signature[i]).sum(axis=1)
-                    new = (agree < a["agree"][i]) | (agree == a["agree"][i]) & (b["id"] > a["other"][i])
+                a, b = _block(x), _block(y)
+                for i, signature in enumerate(a["signature"]):
+                    same = b["signature"] == signature
                     sizes = np.minimum(b["n"], a["n"][i]) >= threshold * np.maximum(b["n"], a["n"][i])
-                    near = np.flatnonzero((agree >= least) & (b["label"] != a["label"][i]) & new & sizes)
+                    near = np.flatnonzero((same.sum(axis=1) >= least) & (b["label"] != a["label"][i]) & sizes)
                     # A pair counts only in the first of the buckets that it shares.
-                    shared = (signatures_b[near] == signature[i]).reshape(len(near), BANDS, ROWS).all(axis=2)
+                    shared = same[near].reshape(len(near), BANDS, ROWS).all(axis=2)
                     near = near[shared.argmax(axis=1) == band]
-                    near = near[np.lexsort((b["id"][near], -agree[near]))[:most]]
-                    ids.append(np.full(len(near), a["id"][i]))
-                    others.append(b["id"][near])
-                    agreed.append(agree[near])
+                    agree = _FINE_SLOTS - np.bitwise_count(b["fine"][near] ^ a["fine"][i]).sum(axis=1, dtype=np.int64)
+                    new = (agree < a["agree"][i]) | (agree == a["agree"][i]) & (b["id"][near] > a["other"][i])
+                    near, agree = near[new & (agree >= least_fine)], agree[new & (agree >= least_fine)]
+                    best = np.lexsort((b["id"][near], -agree))[:most]
+                    ids.append(np.full(len(best), a["id"][i]))
+                    others.append(b["id"][near[best]])
+                    agreed.append(agree[best])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(v).astype(np.int64)) for v in (ids, agreed, others)], ["id", "agree", "other"])
     return run
@@ -220,6 +242,7 @@ def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, thre
     first = linked(members.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")), "first")
     labels = scratch.save(components(first, scratch), "labels")
 
+    fine = None  # both signatures of the documents in open buckets, which only become fewer
     asked = None  # the last pair that every document asked for, or none if it has no more
     most = _FIRST_ASKED
     while True:
@@ -227,7 +250,11 @@ def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, thre
             "band", "bucket", "id", "size", "head", F.coalesce("label", "id").alias("label"))
         top = now.groupBy("bucket").agg(F.max(F.when(F.col("id") == F.col("head"), F.col("label"))).alias("top"),
                                         F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-        now = scratch.save(now.join(top, "bucket").join(signature, "id").withColumn(
+        now = now.join(top, "bucket")
+        if fine is None:
+            fine = scratch.save(signature.join(bag.join(now.select("id").distinct(), "id").select("id", "bag")
+                                               .mapInArrow(_fine, "id bigint, fine binary"), "id"), "fine")
+        now = scratch.save(now.join(fine, "id").withColumn(
             "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK))), "open")
         asks = now.filter("label <> top")
         if asked is None:
@@ -237,9 +264,9 @@ def _link_buckets(members: DataFrame, signature: DataFrame, bag: DataFrame, thre
         if asks.isEmpty():
             return labels
         a = asks.groupBy("band", "bucket", "part").agg(
-            F.collect_list(F.struct("id", "label", "n", "agree", "other", "signature")).alias("a")).drop("part")
+            F.collect_list(F.struct("id", "label", "n", "agree", "other", "signature", "fine")).alias("a")).drop("part")
         b = now.groupBy("bucket", "part").agg(
-            F.collect_list(F.struct("id", "label", "n", "signature")).alias("b")).drop("part")
+            F.collect_list(F.struct("id", "label", "n", "signature", "fine")).alias("b")).drop("part")
         best = scratch.save(
             a.join(b, "bucket").select("band", "a", "b").mapInArrow(_best_pairs(threshold, most), "id bigint, agree bigint, other bigint")
             .groupBy("id").agg(F.slice(F.sort_array(F.collect_set(
