@@ -34,6 +34,7 @@ LONG_BYTES = 128
 _REMEMBERED = 400_000
 _NONE = np.int64(1 << 40)
 _HASH = np.uint64(0x9E3779B97F4A7C15)
+_EVERY_CHARACTER = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -84,6 +85,30 @@ class PairTable:
         return out.reshape(shape)
 
 
+def _characters(kind: str) -> set[str]:
+    """All characters that the tiktoken library counts as ``kind``, such as ``\\p{L}``."""
+    import tiktoken
+
+    single = {bytes([b]): b for b in range(256)}
+    matches = tiktoken.Encoding("characters", pat_str=kind, mergeable_ranks=single, special_tokens={})
+    return set(bytes(matches.encode_ordinary(_EVERY_CHARACTER)).decode())
+
+
+def _pinned(pattern: str) -> tuple[str, set[str]]:
+    """``pattern`` with letters and digits as the tiktoken library has them, and the characters that
+    the regex package classes otherwise, as it follows another version of Unicode."""
+    import regex
+
+    differ: set[str] = set()
+    for kind in (r"\p{L}", r"\p{N}"):
+        theirs, ours = _characters(kind), set(regex.findall(kind, _EVERY_CHARACTER))
+        more, fewer = ("".join(map(regex.escape, sorted(x))) for x in (theirs - ours, ours - theirs))
+        exact = f"[{kind}{more}]"
+        pattern = pattern.replace(kind, f"[{exact}--[{fewer}]]" if fewer else exact)
+        differ |= theirs ^ ours
+    return "(?V1)" + pattern, differ
+
+
 class BytePairs:
     """Encoder and decoder for one rank table and split pattern."""
 
@@ -91,7 +116,9 @@ class BytePairs:
         import regex
 
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
+        self._split = regex.compile(pattern).findall
+        exact, self._differ = _pinned(pattern)
+        self._split_exactly = regex.compile(exact).findall
         self.pairs = PairTable(ranks)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.tokens = [b""] * (max(ranks.values()) + 1)
@@ -99,6 +126,11 @@ class BytePairs:
             self.tokens[rank] = token
         self.known: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the split pattern."""
+        plain = text.isascii() or self._differ.isdisjoint(text)
+        return self._split(text) if plain else self._split_exactly(text)
+
     def _matrix(self, pieces: list[bytes]) -> list[bytes]:
         """Little-endian ids of pieces of similar length."""
         width = max(map(len, pieces))

@@ -35,6 +35,18 @@ def test_byte_pairs_equal_the_library():
         assert codec.decode(ids) == text.encode()
 
 
+@needs_tokenizers
+def test_all_characters_are_split_as_the_library_does():
+    import tiktoken
+
+    ranks = byte_pairs.read_ranks(os.path.join(TOKENIZERS, byte_pairs.RANK_FILE))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    texts = ["a".join(every[i:i + 500]) + "1".join(every[i:i + 500]) for i in range(0, 0x32400, 500)]
+    for text, ids in zip(texts, byte_pairs.BytePairs(ranks).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
 @needs_tokenizers
 def test_spliced_chunks_count_as_the_whole_text():
     import sentencepiece
