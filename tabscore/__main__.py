@@ -64,6 +64,13 @@ def main(argv: list[str] | None = None) -> int:
     train = sub.add_parser("train", help="tune the classifier families on a labelled table and save the best")
     train.add_argument("table_path", help="a Parquet table, or a headed CSV file or folder")
     train.add_argument("model_home", help="folder for the model, its report and the candidates table")
+    train.add_argument("--label", help="label column; name the features too (default: the survey's columns)")
+    for role in ("binary", "ordinal", "continuous"):
+        train.add_argument(f"--{role}", nargs="*", default=[], metavar="COLUMN", help=f"{role} feature columns")
+    train.add_argument("--folds", type=int, default=3)
+    train.add_argument("--test-fraction", type=float, default=0.2)
+    train.add_argument("--parallelism", type=int, default=4, help="models fitted at a time in each family")
+    train.add_argument("--partitions", type=int, default=8, help="tasks that share one fit; raise it for large tables")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -133,11 +140,18 @@ def _read_any(spark, path: str):
 def _train(args) -> int:
     from pyspark.sql import SparkSession
 
-    from tabscore.operators.cleaning import prepare_training
-    from tabscore.plans.models import train_and_save
+    from tabscore.plans.models import TrainingSettings, declared_rows, train_and_save
+    from tabscore.spec import SURVEY_SPEC, FeatureSpec
 
+    spec = SURVEY_SPEC
+    if args.label:
+        spec = FeatureSpec(args.label, tuple(args.binary), tuple(args.ordinal), tuple(args.continuous))
+    elif args.binary or args.ordinal or args.continuous:
+        raise SystemExit("feature columns need --label")
+    settings = TrainingSettings(args.folds, args.test_fraction, args.parallelism, args.partitions)
     spark = SparkSession.builder.appName("tabscore-train").getOrCreate()
-    train_and_save(prepare_training(_read_any(spark, args.table_path)), args.model_home).show(truncate=False)
+    rows = declared_rows(_read_any(spark, args.table_path), spec)
+    train_and_save(rows, args.model_home, spec, settings).show(truncate=False)
     return 0
 
 

@@ -3,14 +3,15 @@ tuning, the saved best model and scoring with it.
 
 Training jobs save what they learn under the shared folder, keyed by a digest
 of the input table's files and of the training configuration:
-``models/<digest>-<config>/<rows>/``, with ``model`` (the fitted pipeline),
-``report`` (text) and ``candidates`` (a table). Scoring jobs
-load the saved model and train it first only when it does not exist yet.
+``models/<digest>-<config>/<rows>/``. Every training run adds a version there, with ``model``
+(the fitted pipeline), ``report`` (text) and ``candidates`` (a table), and makes it live once it is
+complete. Scoring jobs load the live model and train one first only when there is none yet.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from tabscore.operators import cleaning, distributions, features, importance, me
 from tabscore.plans import survey as survey_jobs
 from tabscore.plans.requests import decode_and_clean_requests, requests
 from tabscore.sources import artifacts, keyed_table
+from tabscore.sources.registry import ModelRegistry
 from tabscore.sources.tables import evenly, table_path
 from tabscore.sources.workspace import input_fingerprint, new_run_path, shared_path
 from tabscore.spec import SURVEY_SPEC, FeatureSpec, MissingColumnsError
@@ -241,9 +243,11 @@ def train_and_save(labelled: DataFrame, home: str, spec: FeatureSpec = SPEC,
 
 
 def run_training(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> DataFrame:
-    """Clean, split 80/20, tune every family, save the winner with its report in the
-    model registry of this table. Returns one row per family."""
-    trained = train_and_save(_labelled_rows(spark, table_dir, rows), model_home(spark, table_dir, rows))
+    """Clean, split 80/20, tune every family, save the winner with its report as the live
+    version in the model registry of this table. Returns one row per family."""
+    registry, version = ModelRegistry(spark, model_home(spark, table_dir, rows)), uuid.uuid4().hex
+    trained = train_and_save(_labelled_rows(spark, table_dir, rows), registry.path(version))
+    registry.promote(version)
     return trained.drop("train_rows", "test_rows")
 
 
@@ -273,11 +277,45 @@ def train_best_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def saved_best_model(spark: SparkSession, table_dir: str, rows: str = ALL_ROWS) -> PipelineModel:
-    """The saved best model for this table (trained first if there is none yet)."""
-    home = model_home(spark, table_dir, rows)
-    if not artifacts.exists(spark, f"{home}/candidates/_SUCCESS"):
+    """The live best model for this table (trained first if there is none yet)."""
+    registry = ModelRegistry(spark, model_home(spark, table_dir, rows))
+    if registry.live() is None:
         run_training(spark, table_dir, rows)
-    return artifacts.load_model(f"{home}/model")
+    return artifacts.load_model(f"{registry.path(registry.live())}/model")
+
+
+_WAVES = 5
+
+
+def retrain_and_promote(spark: SparkSession, table_dir: str, home: str | None = None) -> DataFrame:
+    """Retrain a decision tree as survey answers come in, and put a version live only if it is better.
+
+    Respondents come in five waves, by the remainder of their id. Wave 0 is the test set, and version
+    ``k`` learns from waves 1 to ``k``. All versions stay in the model registry at ``home`` (by
+    default a new one under the shared folder), whose live version has the highest F1 so far.
+    """
+    registry = ModelRegistry(spark, home or new_run_path(spark, "models", "retrained"))
+    wave = F.pmod(F.col(KEY), F.lit(_WAVES))
+    base = training.persist(evenly(_clean(spark, table_dir), PARTITIONS))
+    try:
+        training.check_trainable(base, SPEC)
+        rows = {r["wave"]: r["count"] for r in base.groupBy(wave.alias("wave")).count().collect()}
+        found, live, live_f1 = [], 0, -1.0
+        for version in range(1, _WAVES):
+            model = training.fit_pipeline(base.filter(wave.between(1, version)), training.DECISION_TREE,
+                                          {"maxDepth": 10, "minInstancesPerNode": 10}, SPEC)
+            artifacts.save_model(model, f"{registry.path(str(version))}/model")
+            f1 = training.evaluate_f1(model, base.filter(wave == 0), SPEC)
+            better = f1 > live_f1
+            if better:
+                registry.promote(str(version))
+                live, live_f1 = version, f1
+            seen = sum(rows.get(w, 0) for w in range(1, version + 1))
+            found.append((version, seen, rows.get(0, 0), f1, better, live))
+    finally:
+        base.unpersist()
+    return spark.createDataFrame(found, "version int, train_rows bigint, test_rows bigint, test_f1 double, "
+                                        "promoted boolean, live_version int")
 
 
 def batch_score(spark: SparkSession, table_dir: str) -> DataFrame:

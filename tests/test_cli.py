@@ -1,3 +1,5 @@
+import pytest
+
 from tabscore.__main__ import jobs, main
 
 
@@ -45,3 +47,13 @@ def test_train_command_from_a_csv_export(spark, sf0001, tmp_path):
     assert exists(spark, f"{home}/model/metadata")
     report = [r["value"] for r in spark.read.text(f"{home}/report").collect()]
     assert report[0].startswith("best_algorithm=") and report[5] == "--- All candidates ---"
+
+
+def test_train_command_with_declared_columns(spark, sf0001, tmp_path):
+    home = str(tmp_path / "smokers")
+    assert main(["train", f"{sf0001}/survey_rows.parquet", home, "--label", "Smoker", "--binary", "Sex", "HighBP",
+                 "--continuous", "BMI", "--folds", "2", "--test-fraction", "0.4", "--partitions", "2"]) == 0
+    rows = spark.read.parquet(f"{home}/candidates").first()
+    assert 0.3 < rows["test_rows"] / (rows["test_rows"] + rows["train_rows"]) < 0.5
+    with pytest.raises(SystemExit):
+        main(["train", f"{sf0001}/survey_rows.parquet", home, "--binary", "Sex"])
