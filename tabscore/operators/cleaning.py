@@ -36,6 +36,19 @@ def cast_known_columns(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> DataFr
     ])
 
 
+def read_cells_once(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> DataFrame:
+    """:func:`cast_known_columns` for callers that filter on the numbers.
+
+    A filter on plain columns moves below them and reads each cell as a number a second time.
+    It can't move below ``inline``. All known columns are then read, whatever is selected later.
+    """
+    known = present_known(df, spec)
+    if not known:
+        return df
+    numbers = F.struct(*[read_number(F.col(c), df.schema[c].dataType).alias(c) for c in known])
+    return df.select(*[c for c in df.columns if c not in known], F.inline(F.array(numbers))).select(*df.columns)
+
+
 def derive_label(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> DataFrame:
     """Add the numeric training label as a double copy of the class column."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
@@ -86,7 +99,7 @@ def with_missing_columns(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC,
 
 def prepare_training(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> DataFrame:
     """Raw labelled rows to clean training rows: numbers, label, complete rows only."""
-    return drop_incomplete(derive_label(cast_known_columns(df, spec), spec), spec,
+    return drop_incomplete(derive_label(read_cells_once(df, spec), spec), spec,
                            columns=present_known(df, spec) + [spec.label_output])
 
 
@@ -97,7 +110,7 @@ def prepare_scoring(df: DataFrame, spec: FeatureSpec = SURVEY_SPEC) -> DataFrame
     cleaned by the same rule.
     """
     unlabelled = df.drop(spec.label)
-    return drop_incomplete(cast_known_columns(unlabelled, spec), spec,
+    return drop_incomplete(read_cells_once(unlabelled, spec), spec,
                            columns=[c for c in spec.features if c in unlabelled.columns])
 
 

@@ -4,10 +4,8 @@
   row from a seeded hash (see :mod:`tabscore.functions.draws`): narrow, no
   shuffle, identical on any cluster size.
 * :func:`stratified_split` is exact: the online (holdout) side gets ``ceil(f * N)``
-  rows, shared out by class with the largest-remainder rule. It never ranks a
-  whole class in one task: rows are counted per (class, hash bucket), cumulative
-  counts over that small table locate the one bucket per class where the quota
-  runs out, and only the rows of those cut buckets are ranked.
+  rows, shared out by class with the largest-remainder rule. One limit per class
+  decides every row, and no class is ever ranked as a whole.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabscore.functions.draws import draw_bits, identity_columns, uniform
+from tabscore.functions.draws import draw_bits, uniform
 from tabscore.functions.numbers import read_number
 
 TRAIN, TEST = "train", "test"
@@ -28,6 +26,7 @@ OFFLINE, ONLINE = "offline", "online"
 # Hash buckets per class for the exact stratified split; a cut bucket holds about
 # 1/65536 of its class.
 _BUCKET_BITS = 16
+_MOST_BROADCAST = 100_000  # classes, a few MB
 
 
 def holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
@@ -118,51 +117,59 @@ def stratified_split(df: DataFrame, stratum: Column, fraction: float = 0.2, seed
                      split_col: str = "split", id_cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``split`` (``online``/``offline``): exactly the stratum quotas go online.
 
-    Within a stratum the rows with the lowest seeded draws go online. Plan:
+    Within a stratum the rows with the lowest seeded draws go online. The last draw that does
+    is found first, from the label and the row identity alone: rows are counted per stratum and
+    top 16 bits of the draw, and only the one bucket per stratum in which its quota runs out is
+    looked into. Every row is then decided on its own by comparing its draw with that limit.
 
-    1. count rows per (stratum, top 16 bits of the draw): partial aggregation, one
-       small shuffle;
-    2. quotas per stratum and cumulative counts per bucket on that small table;
-       this gives each stratum's cut bucket and how many of its rows still go online;
-    3. that cut table (one row per stratum) is collected and broadcast; every row
-       outside a cut bucket is decided by comparing its bucket with the cut;
-    4. rows inside a cut bucket, about 1/65536 of their stratum, are ranked by draw.
+    Without a row identity, copies of a row share their draw. If the limit falls among them,
+    they are counted and dealt out by number.
     """
-    shift = 53 - _BUCKET_BITS
-    rows = df.select("*", stratum.alias("_stratum"),
-                     draw_bits(df, "strata", seed, id_cols).alias("_draw"))
-    rows = rows.withColumn("_bucket", F.shiftright("_draw", shift))
-
-    bucket_counts = rows.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    strata = bucket_counts.groupBy(F.col("_stratum").alias("stratum")).agg(F.sum("cnt").alias("n"))
-    quotas = stratum_quotas(strata, fraction)
-
-    by_bucket = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (bucket_counts.withColumn("cum_after", F.sum("cnt").over(by_bucket))
-           .withColumn("cum_before", F.col("cum_after") - F.col("cnt")))
-    cum = cum.join(quotas, cum["_stratum"].eqNullSafe(quotas["stratum"]), "inner").drop("stratum")
-    # The cut bucket of a stratum: the one where the running count first reaches
-    # the quota. A zero quota has none (cut = -1 sends every row offline).
-    cuts = (cum.filter((F.col("cum_before") < F.col("quota")) & (F.col("cum_after") >= F.col("quota")))
-            .select("_stratum", F.col("_bucket").alias("_cut"),
-                    (F.col("quota") - F.col("cum_before")).alias("_need")))
-    cuts = quotas.join(cuts, quotas["stratum"].eqNullSafe(cuts["_stratum"]), "left").select(
-        F.col("stratum").alias("_stratum"), F.coalesce("_cut", F.lit(-1).cast("bigint")).alias("_cut"),
-        F.coalesce("_need", F.lit(0).cast("bigint")).alias("_need"))
-    # One row per stratum: computed once, then broadcast to the assignment pass.
-    cut_schema = T.StructType([T.StructField("_stratum", rows.schema["_stratum"].dataType),
-                               T.StructField("_cut", T.LongType()), T.StructField("_need", T.LongType())])
-    cuts = df.sparkSession.createDataFrame(cuts.collect(), cut_schema)
-
-    joined = rows.join(F.broadcast(cuts), rows["_stratum"].eqNullSafe(cuts["_stratum"]), "inner").drop(cuts["_stratum"])
-    decided = joined.filter(F.col("_bucket") != F.col("_cut")).withColumn(
-        split_col, F.when(F.col("_bucket") < F.col("_cut"), F.lit(ONLINE)).otherwise(F.lit(OFFLINE)))
-    ties = identity_columns(df, id_cols)
-    rank = Window.partitionBy("_stratum").orderBy("_draw", *ties)
-    cut_rows = joined.filter(F.col("_bucket") == F.col("_cut")).withColumn(
-        split_col, F.when(F.row_number().over(rank) <= F.col("_need"), F.lit(ONLINE)).otherwise(F.lit(OFFLINE)))
-    helper = ["_stratum", "_draw", "_bucket", "_cut", "_need"]
-    return decided.drop(*helper).unionByName(cut_rows.drop(*helper))
+    draw = draw_bits(df, "strata", seed, id_cols)
+    limits = _last_draws(df.select(stratum.alias("_stratum"), draw.alias("_draw")), fraction)
+    rows = limits.collect()  # one per class
+    table = df.sparkSession.createDataFrame(rows, limits.schema).withColumnRenamed("_stratum", "_limited")
+    if len(rows) <= _MOST_BROADCAST:
+        table = F.broadcast(table)
+    placed = df.select("*", stratum.alias("_stratum"), draw.alias("_draw")).join(
+        table, F.col("_stratum").eqNullSafe(F.col("_limited")), "left")
+    online = F.coalesce(F.col("_draw") <= F.col("_last"), F.lit(False))
+    decided = placed.withColumn(split_col, F.when(online, F.lit(ONLINE)).otherwise(F.lit(OFFLINE)))
+    if any(r["_take"] < r["_sharing"] for r in rows):
+        shared = F.coalesce((F.col("_draw") == F.col("_last")) & (F.col("_take") < F.col("_sharing")), F.lit(False))
+        decided = decided.filter(~shared).unionByName(_deal_out(placed.filter(shared), split_col))
+    return decided.select(*df.columns, split_col)
+
+
+def _last_draws(draws: DataFrame, fraction: float) -> DataFrame:
+    """Per stratum with a quota: the ``_last`` draw that goes online, how many rows are ``_sharing``
+    that draw, and how many of them the quota can ``_take``."""
+    draws = draws.withColumn("_bucket", F.shiftright("_draw", 53 - _BUCKET_BITS))
+    buckets = draws.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    quotas = stratum_quotas(buckets.groupBy(F.col("_stratum").alias("stratum")).agg(F.sum("_n").alias("n")), fraction)
+    cut = _reaching(buckets.join(quotas, F.col("_stratum").eqNullSafe(F.col("stratum"))), "_bucket", "quota")
+    cut = cut.select("stratum", F.col("_bucket").alias("_cut"), F.col("_rest").alias("_need"))
+    inside = draws.join(cut, F.col("_stratum").eqNullSafe(F.col("stratum")) & (F.col("_bucket") == F.col("_cut")))
+    counts = inside.groupBy("_stratum", "_need", "_draw").agg(F.count(F.lit(1)).alias("_n"))
+    return _reaching(counts, "_draw", "_need").select(
+        "_stratum", F.col("_draw").alias("_last"), F.col("_n").alias("_sharing"), F.col("_rest").alias("_take"))
+
+
+def _reaching(counts: DataFrame, value: str, quota: str) -> DataFrame:
+    """The row of each stratum at which the running sum of ``_n`` reaches the quota, with the ``_rest`` it needs."""
+    earlier = Window.partitionBy("_stratum").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.col(quota) - F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    return counts.withColumn("_rest", rest).filter((F.col("_rest") > 0) & (F.col("_rest") <= F.col("_n")))
+
+
+def _deal_out(rows: DataFrame, split_col: str) -> DataFrame:
+    """Rows that share their stratum's last draw: as many online as the quota can take."""
+    counts = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_stratum").orderBy(*rows.columns).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    numbered = counts.withColumn("_first", first).withColumn("_number", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    online = F.col("_first") + F.col("_number") <= F.col("_take")
+    return numbered.select(*rows.columns, F.when(online, F.lit(ONLINE)).otherwise(F.lit(OFFLINE)).alias(split_col))
 
 
 def class_counts(df: DataFrame, label: Column) -> DataFrame:

@@ -40,7 +40,7 @@ def derive_label(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Survey rows whose label and features all read as numbers other than NaN."""
-    df = cleaning.drop_incomplete(cleaning.cast_known_columns(survey(spark, table_dir), SPEC), SPEC)
+    df = cleaning.drop_incomplete(cleaning.read_cells_once(survey(spark, table_dir), SPEC), SPEC)
     return df.select(KEY, *SPEC.known)
 
 

@@ -53,7 +53,13 @@ def test_weighted_f1_combines_counts_before_the_first_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_stratified_split_ranks_only_cut_bucket_rows(spark, sf001):
+def test_stratified_split_decides_each_row_on_its_own(spark, sf001):
     plan = executed(survey.offline_online_assignment(spark, sf001))
-    assert plan.count("Window") == 1
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("FileScan") == 1 and "Window" not in plan
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_cleaning_reads_each_cell_once(spark, sf001):
+    plan = survey.prepare_training_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]

@@ -95,6 +95,17 @@ def test_stratified_split_with_a_hot_group_of_copies(spark):
     assert online == quotas(counts)
 
 
+def test_stratified_split_of_copies_without_identity(spark):
+    # Most rows of class 0 are copies, so its limit falls among them.
+    rows = [(0, 0.0)] * 1500 + [(i, float(i % 3)) for i in range(1, 901)]
+    df = spark.createDataFrame(rows, "id long, label double")
+    out = splits.stratified_split(df, F.col("label"), 0.2)
+    got = sorted((r["id"], r["label"]) for r in out.collect())
+    assert got == sorted(rows)
+    online = {r["label"]: r["count"] for r in out.filter(F.col("split") == "online").groupBy("label").count().collect()}
+    assert online == quotas({r["label"]: r["count"] for r in df.groupBy("label").count().collect()})
+
+
 def test_distribution_from_quotas_equals_assigned_counts(spark):
     df = labelled(spark, 3001)
     stratum = F.col("label")
