@@ -14,7 +14,8 @@ Links are counted, and a block pair returns one edge per vector for the componen
 of near copies therefore never becomes a table of all its pairs.
 
 Defined results: vectors that are null, empty or zero, or hold null or non-finite
-components, link with nothing. All others must have the same length. Ids are unique.
+components, and vectors without an id link with nothing and are kept. All others must have the
+same length. Ids should be unique: rows that share an id get the links of all of them.
 """
 
 from __future__ import annotations
@@ -229,7 +230,7 @@ def embedding_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     spark, single = vectors.sparkSession, is_single(vectors, vector_col)
     scratch = Scratch(spark, "embedding_duplicates")
     every = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
-    rows = every.filter(usable(F.col("vector")))
+    rows = every.filter(usable(F.col("vector")) & F.col("id").isNotNull())
     cells = min(_MOST_CELLS, -(-rows.count() // _CELL_ROWS))
     if not cells:
         return every.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"),
@@ -271,7 +272,7 @@ def embedding_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
             .join(labels, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_links"),
                     F.coalesce("label", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
 def embedding_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ bound that holds with high probability. For every query the 20th best lower boun
 threshold; only vectors whose upper bound reaches it are compared exactly, on the original
 numbers.
 
-The given queries meet all rows in blocks: every block of queries is sent to every block of
-vectors, and each such pair returns at most ``k`` rows per query.
+The given queries meet all rows in blocks. A task encodes a block of vectors once, and copies of
+the much smaller query blocks pass by it; each returns at most ``k`` rows per query.
 
 Defined results: vectors that are null, empty or zero, or hold null or non-finite
-components, are neither queries nor candidates. All others must have the same length.
-Equal scores are ordered by id.
+components, and vectors without an id are neither queries nor candidates. All others must have
+the same length. Equal scores are ordered by id. Ids should be unique: a row that shares its id
+with a query is no candidate for it.
 """
 
 from __future__ import annotations
@@ -62,10 +63,10 @@ def estimate(bits: np.ndarray, length: np.ndarray, match: np.ndarray,
 
 
 def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+         codes: tuple[np.ndarray, np.ndarray, np.ndarray], turn: np.ndarray,
          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query id, id, score)`` of the ``k`` best of one block of vectors for each query."""
-    turn = rotation(queries.shape[1])
-    about, off = estimate(*encode(vectors, turn), queries, turn)
+    """``(query id, id, score)`` of the ``k`` best of one block of vectors, with its codes, for each query."""
+    about, off = estimate(*codes, queries, turn)
     own = query_ids[:, None] == ids[None, :]
     about[own] = -np.inf
     few = _FIRST * k
@@ -91,11 +92,18 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
 
 
 def _search(k: int, single: bool):
+    """Searches each block of vectors with the query blocks that follow it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
         for batch in batches:
-            for q_ids, q_data, ids, data in zip(*(batch.column(c) for c in ("q_ids", "q_data", "ids", "data"))):
-                found = best(*unpack(q_ids, q_data, single), *unpack(ids, data, single), k)
-                yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["query_id", "id", "score"])
+            for part, asks, ids, data in zip(*(batch.column(c) for c in ("part", "asks", "ids", "data"))):
+                numbers, values = unpack(ids, data, single)
+                if not asks.as_py():
+                    turn = rotation(values.shape[1])
+                    block, current = part, (numbers, values, encode(values, turn), turn)
+                elif part == block:  # otherwise no vector was dealt to this part
+                    found = best(numbers, values, *current, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["query_id", "id", "score"])
     return run
 
 
@@ -103,23 +111,21 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
             k: int = NEIGHBOURS) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` nearest other rows of each row where ``is_query``."""
     scratch = Scratch(vectors.sparkSession, "nearest_neighbours")
-    rows = vectors.filter(usable(F.col(vector_col))).select(
+    rows = vectors.filter(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"),
         F.lit(0).alias("cell"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     count, asked = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    query_blocks = max(1, -(-asked // _QUERY_ROWS))
+    parts = max(1, -(-count // _VECTOR_ROWS))
 
     def dealt(df: DataFrame, blocks: int) -> DataFrame:
         return blocked(df.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")))
 
-    data = dealt(rows, max(1, -(-count // _VECTOR_ROWS))).select("part", "ids", "data")
-    queries = dealt(rows.filter("is_query"), query_blocks).select(
-        F.col("part").alias("query_part"), F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
-    every = data.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    data = dealt(rows, parts).select("part", F.lit(False).alias("asks"), "ids", "data")
+    queries = dealt(rows.filter("is_query"), max(1, -(-asked // _QUERY_ROWS))).select(
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("asks"), "ids", "data")
     found = scratch.save(
-        every.repartition(query_blocks * max(1, -(-count // _VECTOR_ROWS)), "query_part", "part")
-        .join(queries, "query_part").mapInArrow(_search(k, is_single(vectors, vector_col)),
-                                                "query_id bigint, id bigint, score double"), "found")
+        data.unionByName(queries).repartition(parts, "part").sortWithinPartitions("part", "asks")
+        .mapInArrow(_search(k, is_single(vectors, vector_col)), "query_id bigint, id bigint, score double"), "found")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

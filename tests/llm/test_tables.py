@@ -73,6 +73,14 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch, cell_rows, block_
     assert got["component_id"].tolist() == [*reach.argmax(axis=1), 600, 601, 602, 603]
 
 
+def test_a_vector_without_an_id_disturbs_no_links(spark):
+    rows = [(5, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [1.0, 0.0]), (9, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {tuple(r) for r in embedding_duplicates.embedding_classes(table).collect()}
+    assert got == {(5, 1, 3, False), (None, 0, None, True), (3, 1, 3, True), (9, 0, 9, True)}
+    assert embedding_duplicates.embedding_classes(table.limit(0)).count() == 0
+
+
 def test_groups_that_lie_far_apart_have_no_links():
     rng = np.random.default_rng(5)
     tight = rng.standard_normal((200, 16)) * 0.001
@@ -83,14 +91,28 @@ def test_groups_that_lie_far_apart_have_no_links():
     assert not count.any() and len(x) == len(y) == 0
 
 
-def test_neighbours_are_found(spark):
+@pytest.mark.parametrize("query_rows, vector_rows", [(512, 8192), (7, 90)])
+def test_neighbours_are_found_with_exact_scores(spark, monkeypatch, query_rows, vector_rows):
+    monkeypatch.setattr(nearest_neighbours, "_QUERY_ROWS", query_rows)
+    monkeypatch.setattr(nearest_neighbours, "_VECTOR_ROWS", vector_rows)
     rows, table = vectors(spark)
     x = np.array(rows[:600])
+    table = table.union(spark.createDataFrame([(None, rows[0])], table.schema))  # a vector without an id
     got = nearest_neighbours.nearest(table, table["vec_id"] % 20 == 0, k=10).toPandas()
     found = 0
-    for q, own in got.groupby("query_id"):
+    for q, own in got.sort_values("rank").groupby("query_id"):
         scores = x @ x[q]
         scores[q] = -np.inf
-        assert own["rank"].sort_values().tolist() == list(range(1, 11))
-        found += len(set(np.argsort(-scores)[:10]) & set(own["vec_id"]))
+        assert own["rank"].tolist() == list(range(1, 11))
+        assert np.allclose(own["score"], scores[own["vec_id"]], rtol=1e-12)
+        assert own.sort_values(["score", "vec_id"], ascending=[False, True])["rank"].tolist() == list(range(1, 11))
+        found += len(set(np.argsort(-scores, kind="stable")[:10]) & set(own["vec_id"]))
     assert got["query_id"].nunique() == 30 and found >= 0.9 * 300
+
+
+def test_neighbours_of_few_or_no_vectors(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None)],
+                                  "vec_id long, embedding array<double>")
+    got = nearest_neighbours.nearest(table, table["vec_id"] == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
+    assert nearest_neighbours.nearest(table.limit(0), table["vec_id"] == 0).count() == 0
