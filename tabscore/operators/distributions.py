@@ -34,6 +34,18 @@ def with_sums_below(counts: DataFrame, group: Sequence[str], value: str, sums: S
         (F.col(f"_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_below") for c in sums])
 
 
+def scores_by_class(df: DataFrame, group: Sequence[str], classes: int = 3, label: str = "label",
+                    probability: str = "probability") -> DataFrame:
+    """``*group, class, score, positive``: each row once per class, with the class's entry of
+    ``probability`` (null where it is missing, null or NaN) and whether the row belongs to the class."""
+    def scored(c: int) -> Column:
+        score = F.get(probability, F.lit(c)).cast("double")
+        return F.struct(F.lit(float(c)).alias("class"), F.when(~F.isnan(score), score).alias("score"))
+
+    each = df.select(*group, F.col(label).alias("_label"), F.inline(F.array(*map(scored, range(classes)))))
+    return each.select(*group, "class", "score", F.col("_label").eqNullSafe(F.col("class")).alias("positive"))
+
+
 def roc_auc_by_class(df: DataFrame, group: Sequence[str], classes: int = 3, label: str = "label",
                      probability: str = "probability") -> DataFrame:
     """Per group and class: ``positives``, ``negatives`` and ``auc``, the share of pairs of a
@@ -41,13 +53,8 @@ def roc_auc_by_class(df: DataFrame, group: Sequence[str], classes: int = 3, labe
 
     A row without a score for a class is left out there. ``auc`` is null without any pair.
     """
-    def scored(c: int) -> Column:
-        score = F.get(probability, F.lit(c)).cast("double")
-        return F.struct(F.lit(float(c)).alias("class"), F.when(~F.isnan(score), score).alias("score"))
-
-    each = df.select(*group, F.col(label).alias("_label"), F.inline(F.array(*map(scored, range(classes)))))
-    has_score, positive = F.col("score").isNotNull(), F.col("_label").eqNullSafe(F.col("class"))
-    counts = each.groupBy(*group, "class", "score").agg(
+    has_score, positive = F.col("score").isNotNull(), F.col("positive")
+    counts = scores_by_class(df, group, classes, label, probability).groupBy(*group, "class", "score").agg(
         F.count(F.when(has_score & positive, 1)).alias("positives"),
         F.count(F.when(has_score & ~positive, 1)).alias("negatives"))
     ranked = with_sums_below(counts, [*group, "class"], "score", ["negatives"])

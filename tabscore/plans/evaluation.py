@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.numbers import read_number
-from tabscore.operators import distributions, metrics, tuning
+from tabscore.operators import calibration, distributions, metrics, tuning
 from tabscore.sources.tables import read_table
+from tabscore.sources.workspace import new_run_path
 
 PREDICTIONS = "holdout_predictions"
 SCORES = "tuning_scores"
@@ -56,6 +57,13 @@ def roc_auc_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return distributions.roc_auc_by_class(predictions(spark, table_dir), GROUP)
 
 
+def calibrate_probabilities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How often each class really occurs at each probability that a run and family gave it."""
+    path = new_run_path(spark, "evaluation", "score_pools")
+    calibration.score_pools(predictions(spark, table_dir), GROUP).write.parquet(path)
+    return calibration.calibrated(spark.read.parquet(path), GROUP)
+
+
 def subgroup_f1(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weighted F1 of each run and family for people of each sex, age, education and income.
 

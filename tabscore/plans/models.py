@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.draws import ROW_KEY
-from tabscore.operators import cleaning, distributions, features, importance, messages, splits, training
+from tabscore.operators import (cleaning, distributions, features, importance, messages, metrics, rescue, splits,
+                                training)
 from tabscore.plans import survey as survey_jobs
 from tabscore.plans.requests import decode_and_clean_requests, requests
 from tabscore.sources import artifacts, keyed_table
@@ -151,6 +152,37 @@ def decision_tree_fit(spark: SparkSession, table_dir: str) -> DataFrame:
     return _single_fit(spark, table_dir, training.DECISION_TREE, {"maxDepth": 10, "minInstancesPerNode": 10})
 
 
+def train_balanced_classifier(spark: SparkSession, table_dir: str, home: str | None = None) -> DataFrame:
+    """What the rare classes gain, and the others lose, when all classes weigh the same in training.
+
+    Fits the logistic regression of :func:`logistic_regression_fit` twice, and returns recall and
+    precision of both models per class of the test rows. The balanced one is saved, scaling
+    included, at ``<home>/model`` (by default in a new folder under the shared one).
+    """
+    home = home or new_run_path(spark, "models", "balanced")
+    settings = {"regParam": 0.0, "elasticNetParam": 0.0}
+    label = SPEC.label_output
+    with train_test_rows(_clean(spark, table_dir)) as (train, test):
+        training.check_trainable(train, SPEC)
+        counts = training.label_counts(train, SPEC)
+        weights = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, sum(counts.values()) / (len(counts) * n))])
+        plain = training.fit_pipeline(train, training.LOGISTIC_REGRESSION, settings, SPEC)
+        balanced = training.fit_pipeline(train.withColumn("_weight", weights[F.col(label)]), training.LOGISTIC_REGRESSION,
+                                         settings | {"weightCol": "_weight"}, SPEC)
+        artifacts.save_model(balanced, f"{home}/model")
+        scored = plain.transform(test).select(*SPEC.features, label, F.col("prediction").alias("plain"))
+        scored = balanced.transform(scored).select(label, "plain", F.col("prediction").alias("balanced"))
+        plainly, evenly_weighted = (
+            metrics.class_metrics(metrics.confusion_counts(scored, [], label, m), [], label, m).select(
+                "class", F.col("support").alias(f"rows_{m}"), F.col("recall").alias(f"recall_{m}"),
+                F.col("precision").alias(f"precision_{m}")) for m in ("plain", "balanced"))
+        table = plainly.filter("rows_plain > 0").join(evenly_weighted, "class").select(
+            "class", F.col("rows_plain").alias("test_rows"), "recall_plain", "recall_balanced",
+            "precision_plain", "precision_balanced")
+        rows = table.collect()  # one per class, counted while the split is still cached
+    return spark.createDataFrame(rows, table.schema)
+
+
 def cross_validate_family(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every grid point of each family scored by 3-fold cross-validated F1 on the train rows.
 
@@ -368,8 +400,6 @@ def holdout_confusion(spark: SparkSession, table_dir: str) -> DataFrame:
     decision tree (depth 10, at least 10 rows per node) as one pipeline on the
     train rows, score the test rows, and count them by true and predicted class.
     """
-    from tabscore.operators import metrics
-
     with train_test_rows(_clean(spark, table_dir)) as (train, test):
         model = training.fit_pipeline(train, training.DECISION_TREE, {"maxDepth": 10, "minInstancesPerNode": 10}, SPEC)
         counts = (metrics.confusion_counts(model.transform(test), [], SPEC.label_output, "prediction")
@@ -386,8 +416,6 @@ def online_split_f1(spark: SparkSession, table_dir: str) -> DataFrame:
     with that model, and compared with the labels: weighted F1, the commonest
     online class, the F1 of always predicting it, and the lift over it.
     """
-    from tabscore.operators import metrics
-
     model = saved_best_model(spark, table_dir, OFFLINE_ROWS)
     assigned = survey_jobs.offline_online_assignment(spark, table_dir)
     online = cleaning.prepare_training(assigned.filter(F.col("split") == splits.ONLINE), SPEC)
@@ -439,3 +467,19 @@ def score_request_backlog(spark: SparkSession, table_dir: str, path: str | None
     path = path or shared_path(spark, "predictions", f"requests-{log}-{training_fingerprint()}")
     table = keyed_table.replace_rows(scored.select("*", folder), path, position, ["topic", "partition", "offsets"])
     return table.drop("offsets")
+
+
+def rescue_bad_requests(spark: SparkSession, table_dir: str, home: str | None = None) -> DataFrame:
+    """Score the requests that scoring drops only for how they are written.
+
+    Those that still can't be read are written with their bodies to ``<home>/unreadable`` (by
+    default in a new folder under the shared one).
+    """
+    home = home or new_run_path(spark, "quarantine", "rescued_requests")
+    model = saved_best_model(spark, table_dir)
+    rescue.reread_messages(requests(spark, table_dir), SPEC).write.parquet(f"{home}/read_again")
+    again = spark.read.parquet(f"{home}/read_again")
+    readable = cleaning.complete_condition(SPEC.features)
+    again.filter(~readable).select("partition", "offset", "value").write.parquet(f"{home}/unreadable")
+    return model.transform(again.filter(readable)).select(
+        "partition", "offset", "repaired", *SPEC.features, F.col("prediction").cast("int").alias("prediction"))
