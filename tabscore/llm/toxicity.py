@@ -5,14 +5,14 @@ or sign may stand for the letters it looks like (``1d10t``), a repeated letter f
 of it (``stuuupid``). The Viterbi algorithm finds the most likely path under a character
 trigram model, which is counted over all documents. Separators between single letters stand
 for nothing or for the end of a word (``a n i d i o t``); the most likely words decide,
-counted over the documents that evidence is learned from. A sign at the edge of a word may be
+counted over the documents that are not held out. A sign at the edge of a word may be
 a letter or punctuation (``a$$``, ``stupid$$$``), and a doubled letter may be meant, so a word
 can have several spellings. Its strongest one is scored.
 
-Evidence is learned per word: how much more often the word, or one of its beginnings, occurs in
-toxic documents than in others, drawn towards zero for rare ones. A document's score is a
-logistic function of its two strongest words, of all clear evidence and of its length. While
-that function is fitted, each document is left out of the counts that judge it.
+Evidence is learned per word from every labelled document that is not held out: how much more often
+the word, or one of its beginnings, occurs in toxic documents than in others, drawn towards zero for
+rare ones. A document's score is a logistic function of its two strongest words, of all clear evidence
+and of its length. While that function is fitted, each document is left out of the counts that judge it.
 
 Defined results: null and empty texts have no evidence and score low. Without labels of
 both kinds every document scores 0.
@@ -24,25 +24,25 @@ import math
 import re
 import zlib
 from collections.abc import Collection, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.labelled import held_out, training_texts
+from tabscore.llm.labelled import held_out, known_labels
 from tabscore.llm.scratch import Scratch
 from tabscore.llm.text_arrays import slices, text_bytes
 from tabscore.sources.tables import read_table
 
-TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.7
 _BUCKETS = 1 << 18  # hashed words and beginnings of words
 _BEGINNINGS = (4, 5, 6)
 _PRIOR = 4.0  # documents' worth of doubt about each word
-_REMEMBERED = 500_000
+_DOUBT = 0.1  # holds the weights of the score near zero
+_REMEMBERED = 250_000  # words as written, by each task
+_COMMON = 10_000  # a word is known if one in so many documents holds it, and two at least
 _LONGEST_KNOWN = 32  # letters; longer words are found as unknown ones
 
 # Signs and digits, and the letters they are used for.
@@ -54,6 +54,8 @@ _SYMBOLS = 28  # end of a word, a to z, any other letter
 _PUNCTUATION = "".join(mark for mark in _EDGE if mark not in LOOKALIKES)
 _LETTER, _SIGN = re.compile(r"[^\W\d_]"), re.compile(r"[0-9@$!|+€]|([^\W\d_])\1")
 _REPEATED, _CHANGED = re.compile(r"(.)\1"), re.compile(r"[0-9@$!|+€]|(.)\1\1")
+_PIECE = re.compile(r"(?:([a-z])(?!\1))+|(.)\2*", re.DOTALL)  # letters that stand alone, or a run of one sign
+_RUN = re.compile(r"(.)\1+")
 _SPACED = re.compile(r"""(?<![^\s"'(\[])[\w@$!|+€](?:[ .\-_*][\w@$!|+€]){3,}(?=[.,;:!?"')\]]*(?:\s|$))""")
 
 _SYMBOL = np.zeros(256, dtype=np.int64)
@@ -81,13 +83,21 @@ def trigram_counts(texts: DataFrame) -> np.ndarray:
 
 
 def word_counts(texts: DataFrame) -> dict[str, int]:
-    """In how many rows of ``texts(text)`` each word stands, for words of more than one row."""
+    """In how many rows of ``texts(text)`` each word stands, for words that are not rare.
+
+    The bar rises with the number of rows, so that the vocabulary doesn't grow with it.
+    """
+    least = max(2, texts.count() // _COMMON)
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
     found = (texts.select(words.alias("word")).filter(F.length("word").between(1, _LONGEST_KNOWN))
-             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").toPandas())
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).toPandas())
     return dict(zip(found["word"], found["n"].tolist()))
 
 
+def _symbol(letter: str) -> int:
+    return ord(letter) - 96 if "a" <= letter <= "z" else 27
+
+
 class Restorer:
     """Viterbi decoder for disguised words."""
 
@@ -104,26 +114,38 @@ class Restorer:
         self.logs = pair.tolist()
 
     def _steps(self, word: str, doubled: bool) -> Iterator[list[str]]:
-        """For each sign or run of signs, what it may stand for."""
-        for run in re.finditer(r"(.)\1*", word):
-            sign, times = run[1], len(run[0])
-            letters = LOOKALIKES.get(sign, sign if sign.isalpha() else "")
-            if letters:
+        """For each sign, run of signs or stretch of plain letters, what it may stand for."""
+        for piece in _PIECE.finditer(word):
+            sign, times = piece[2], len(piece[0])
+            if sign is None:
+                yield [piece[0]]
+            elif letters := LOOKALIKES.get(sign, sign if sign.isalpha() else ""):
                 yield [letter * n for letter in letters for n in range(min(times, 2) if doubled else 1, min(times, 2) + 1)]
 
+    def _once_or_twice(self, run: re.Match) -> str:
+        """What a repeated letter stands for; among letters only those next to it matter."""
+        word, (start, end) = run.string, run.span()
+        before, letter, after = (_symbol(word[i]) if 0 <= i < len(word) else 0 for i in (start - 1, start, end))
+        once = self.logs[before][letter][after]
+        return run[1] * (1 + (self.logs[before][letter][letter] + self.logs[letter][letter][after] > once))
+
     def decode(self, word: str, doubled: bool = False) -> str:
         """The most likely spelling of a word in lower case; if ``doubled``, of those where
         what is repeated stands for two letters."""
+        if word.isalpha() and not doubled:
+            return _RUN.sub(self._once_or_twice, word)
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         logs = self.logs
         for options in self._steps(word, doubled):
             further: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            only = len(paths) == len(options) == 1  # nothing to choose, so its score doesn't matter
             for (a, b), (score, before) in paths.items():
                 for letters in options:
                     x, y, total = a, b, score
-                    for letter in letters:
-                        z = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                        total += logs[x][y][z]
+                    for letter in letters[-2:] if only else letters:
+                        z = _symbol(letter)
+                        if not only:
+                            total += logs[x][y][z]
                         x, y = y, z
                     if (x, y) not in further or further[x, y][0] < total:
                         further[x, y] = (total, (before, letters))
@@ -189,40 +211,51 @@ def _may_be_spaced(texts: pa.Array) -> np.ndarray:
 def _keys(word: str) -> list[int]:
     """Buckets of the word and its beginnings."""
     data = word.encode()
-    whole = zlib.crc32(b"=" + data) % _BUCKETS
-    return [whole, *(zlib.crc32(data[:n]) % _BUCKETS if len(data) >= n else whole for n in _BEGINNINGS)]
+    whole, size = zlib.crc32(b"=" + data) % _BUCKETS, len(data)
+    return [whole] + [zlib.crc32(data[:n]) % _BUCKETS if size >= n else whole for n in _BEGINNINGS]
 
 
 def _buckets(words: Collection[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all spellings of the words, a row each, and the row where each word starts."""
-    keys = np.array([_keys(spelling) for word in words for spelling in word], dtype=np.int64).reshape(-1, 4)
+    keys: list[int] = []
+    for word in words:
+        for spelling in word:
+            keys += _keys(spelling)
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-    return keys, np.cumsum(sizes) - sizes
+    return np.array(keys, dtype=np.int64).reshape(-1, 1 + len(_BEGINNINGS)), np.cumsum(sizes) - sizes
 
 
 class Evidence(NamedTuple):
-    """Documents of each kind that hold a bucket's words, and how the score follows from it."""
+    """In how many documents of each kind a bucket's words stand, and the share of toxic ones."""
 
     toxic: np.ndarray
     other: np.ndarray
     share: float
-    weights: np.ndarray
 
-    def of(self, keys: np.ndarray, starts: np.ndarray, own: int | None = None) -> np.ndarray:
-        """Log odds of each word, from the strongest bucket of its spellings; ``own`` is the
-        label of a document that is part of the counts and doesn't count for itself."""
+    def of(self, words: Collection[tuple[str, ...]]) -> np.ndarray:
+        """Log odds of each word, from the strongest bucket of its spellings.
+
+        The first row is for documents that were not counted. The others are for one that was, as
+        another or as a toxic document, and doesn't count for itself.
+        """
+        if not words:
+            return np.empty((3, 0))
+        keys, starts = _buckets(words)
         toxic, other = self.toxic[keys], self.other[keys]
-        if own is not None:
-            toxic, other = toxic - own, other - (1 - own)
-        odds = (toxic + _PRIOR * self.share) / (other + _PRIOR * (1 - self.share))
-        return np.maximum.reduceat(np.log(odds * (1 - self.share) / self.share).max(axis=1), starts)
+        rows = []
+        for own_toxic, own_other in ((0, 0), (0, 1), (1, 0)):
+            odds = ((np.maximum(toxic - own_toxic, 0) + _PRIOR * self.share)
+                    / (np.maximum(other - own_other, 0) + _PRIOR * (1 - self.share)))
+            rows.append(np.maximum.reduceat(np.log(odds.max(axis=1) * (1 - self.share) / self.share), starts))
+        return np.stack(rows)
 
 
-def summary(evidence: list[float] | np.ndarray) -> tuple[float, ...]:
-    """The two strongest words, all clear evidence together, and the number of words."""
-    values = np.asarray(evidence, dtype=np.float64)
-    top = np.sort(np.append(values, [0.0, 0.0]))[-2:]
-    return top[1], top[0], np.log1p(np.maximum(values - 1, 0).sum()), np.log1p(len(values))
+def summary(evidence: np.ndarray) -> np.ndarray:
+    """For each row: the two strongest words, all clear evidence together, and the number of words."""
+    rows, words = evidence.shape
+    top = np.partition(np.concatenate([evidence, np.zeros((rows, 2))], axis=1), -2, axis=1)[:, -2:]
+    return np.column_stack([top[:, 1], top[:, 0], np.log1p(np.maximum(evidence - 1, 0).sum(axis=1)),
+                            np.full(rows, np.log1p(words))])
 
 
 def _document_words(
@@ -232,18 +265,22 @@ def _document_words(
         yield set((text or "").split()), restorer.spaced(text) if look else []
 
 
-def fit_toxicity(training: DataFrame, restorer: Restorer) -> Evidence | None:
-    """Evidence from ``training(label, text)``; None without labels of both kinds."""
-    def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        spellings = lru_cache(_REMEMBERED)(restorer.spellings)
-        for batch in slices(batches, "text"):
-            for label, (words, spaced) in zip(batch.column("label").to_pylist(), _document_words(batch, restorer)):
-                yield label, *_buckets({spellings(w) for w in words}.union(spaced) - {("",)})
+def count_evidence(training: DataFrame, restorer: Restorer) -> Evidence | None:
+    """Evidence from all rows of ``training(label, text)``; None without labels of both kinds."""
+    def buckets(spellings: tuple[str, ...]) -> set[int]:
+        return {key for spelling in spellings if spelling for key in _keys(spelling)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, _BUCKETS), dtype=np.int64)
-        for label, keys, _ in per_document(batches):
-            seen[label, np.unique(keys)] += 1
+        known: dict[str, tuple[int, ...]] = {}  # buckets of words as written
+        for batch in slices(batches, "text"):
+            if len(known) > _REMEMBERED:
+                known.clear()
+            for label, (words, spaced) in zip(batch.column("label").to_pylist(), _document_words(batch, restorer)):
+                for word in words.difference(known):
+                    known[word] = tuple(buckets(restorer.spellings(word)))
+                found = set().union(*map(known.__getitem__, words), *map(buckets, spaced))
+                seen[label, list(found)] += 1
         bucket = np.flatnonzero(seen.sum(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(v) for v in (bucket, *seen[:, bucket])], ["key", "other", "toxic"])
 
@@ -252,57 +289,84 @@ def fit_toxicity(training: DataFrame, restorer: Restorer) -> Evidence | None:
         return None
     found = (training.mapInArrow(count, "key bigint, other bigint, toxic bigint").groupBy("key")
              .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toPandas())  # a row per bucket at most
-    tables = np.zeros((2, _BUCKETS), dtype=np.float32)
+    tables = np.zeros((2, _BUCKETS))
     tables[:, found["key"]] = found["toxic"], found["other"]
-    evidence = Evidence(*tables, labels[1] / (labels[0] + labels[1]), np.zeros(5))
+    return Evidence(*tables, labels[1] / (labels[0] + labels[1]))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(float(label), *summary(evidence.of(*words, own=label))) for label, *words in per_document(batches)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], pa.float64()) for i in range(5)], ["y", "a", "b", "c", "d"])
 
-    judged = training.mapInArrow(judge, "y double, a double, b double, c double, d double").toPandas()
-    judged = judged.sort_values(list(judged.columns))  # sums in the same order every time
-    x = np.column_stack([np.ones(len(judged)), judged[["a", "b", "c", "d"]]])
-    weights = np.zeros(5)
-    for _ in range(50):  # Newton's method, with weights held near zero
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - judged["y"].to_numpy()) + 0.1 * weights
-        weights = weights - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(5), slope)
-    return evidence._replace(weights=weights)
-
-
-def score_toxicity(docs: DataFrame, evidence: Evidence | None, restorer: Restorer,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score`` (0 to 1, higher is more toxic) of every row."""
-    if evidence is None:
-        return docs.select(id_col, F.lit(0.0).alias("score"))
+def summarise(docs: DataFrame, evidence: Evidence, restorer: Restorer,
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` of every row and the :func:`summary` of its text: ``found``, and ``without_0`` and
+    ``without_1``, where a document with that label doesn't count for itself."""
+    names = ["found", "without_0", "without_1"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}  # evidence of words as written
+        known: dict[str, int] = {}  # places of words as written in the table of their evidence
+        table = np.empty((3, 0))
         for batch in slices(batches, "text"):
             if len(known) > _REMEMBERED:
-                known.clear()
+                known, table = {}, np.empty((3, 0))
             documents = list(_document_words(batch, restorer))
             new = list(set().union(*(words for words, _ in documents)).difference(known))
-            if new:
-                known.update(zip(new, evidence.of(*_buckets([restorer.spellings(w) for w in new])).tolist()))
-            found = np.array([summary([*map(known.__getitem__, words),
-                                       *(evidence.of(*_buckets(spaced)) if spaced else ())])
-                              for words, spaced in documents])
-            score = 1 / (1 + np.exp(-np.clip(evidence.weights[0] + found @ evidence.weights[1:], -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["id", "score"])
-
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+            table = np.concatenate([table, evidence.of([restorer.spellings(w) for w in new])], axis=1)
+            rows = []
+            for words, spaced in documents:
+                values = table[:, np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
+                rows.append(summary(np.concatenate([values, evidence.of(spaced)], axis=1) if spaced else values))
+            columns = np.stack(rows, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(list(c), pa.list_(pa.float64())) for c in columns)], ["id", *names])
+
+    kinds = ", ".join(f"{name} array<double>" for name in names)
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, score double")
+            .mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, {kinds}")
             .withColumnRenamed("id", id_col))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Learn from ``labels.toxic`` outside the held-out documents, and score all ``docs``."""
-    training = training_texts(docs, labels, "toxic", most, Scratch(docs.sparkSession, "toxicity"))
-    restorer = Restorer(trigram_counts(docs.select("text")), word_counts(training))
-    return score_toxicity(docs, fit_toxicity(training, restorer), restorer)
+def _probability(weights: list[float], values: list[Column]) -> Column:
+    margin = sum((F.lit(w) * v for w, v in zip(weights, values)), F.lit(0.0))
+    return 1 / (1 + F.exp(-F.greatest(F.least(margin, F.lit(30.0)), F.lit(-30.0))))
+
+
+def fit_weights(judged: DataFrame) -> list[float]:
+    """Intercept and weights of the score, from all rows of ``judged(label, own)``.
+
+    Newton's method, with weights held near zero; each step is one aggregation of all rows.
+    """
+    x = [F.lit(1.0), *(F.col("own")[i] for i in range(4))]
+    pairs = [(i, j) for i in range(5) for j in range(i + 1)]
+    weights = np.zeros(5)
+    for _ in range(50):
+        rows = judged.select("label", "own", _probability(weights.tolist(), x).alias("p"))
+        sums = rows.agg(*[F.sum((F.col("p") - F.col("label")) * v).alias(f"s{i}") for i, v in enumerate(x)],
+                        *[F.sum(F.col("p") * (1 - F.col("p")) * x[i] * x[j]).alias(f"c{i}{j}") for i, j in pairs]).first()
+        curve = _DOUBT * np.eye(5)
+        for (i, j), value in zip(pairs, sums[5:]):
+            curve[i, j] += value
+            curve[j, i] = curve[i, j]
+        step = np.linalg.solve(curve, np.array(sums[:5]) + _DOUBT * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
+    # Sums over partitions differ in their last digits from run to run.
+    return [round(float(w), 6) for w in weights]
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of all ``docs``, learned from
+    ``labels.toxic`` of all documents that are not held out."""
+    known = known_labels(labels, "toxic")
+    restorer = Restorer(trigram_counts(docs.select("text")), word_counts(docs.filter(~held_out()).select("text")))
+    evidence = count_evidence(docs.select("doc_id", "text").join(known, "doc_id").select("label", "text"), restorer)
+    if evidence is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    judged = scratch.save(summarise(docs, evidence, restorer), "evidence")
+    own = F.when(F.col("label") == 1, F.col("without_1")).otherwise(F.col("without_0")).alias("own")
+    weights = fit_weights(scratch.save(judged.join(known, "doc_id").select("label", own), "judged"))
+    found = [F.lit(1.0), *(F.col("found")[i] for i in range(4))]
+    return judged.select("doc_id", _probability(weights, found).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -109,6 +109,19 @@ def test_held_out_documents_are_judged_well(spark, data_root, job, label):
     assert (judged["predicted"] == judged[label]).mean() > 0.97
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    from pyspark.sql import functions as F
+
+    # Made up for the test: of 32,000 documents the 500 with the highest hashes are toxic.
+    ids = spark.range(32_000).select(F.col("id").alias("doc_id"))
+    last = {r["doc_id"] for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(500).collect()}
+    toxic = F.col("doc_id").isin(last)
+    docs = ids.select("doc_id", F.when(toxic, "what a zorbleck you are").otherwise("what a day it is").alias("text"))
+    scores = toxicity.toxicity_scores(docs, ids.select("doc_id", toxic.cast("int").alias("toxic"))).collect()
+    assert len(scores) == 32_000
+    assert all((r["score"] >= toxicity.THRESHOLD) == (r["doc_id"] in last) for r in scores)
+
+
 def restorer_of(*words):
     counts = np.zeros((28, 28, 28))
     for word in words * 50:
