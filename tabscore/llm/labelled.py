@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.scratch import Scratch
-
 
 def held_out(id_col: str = "doc_id") -> Column:
     """A third of all documents, fixed by their ids, whose labels are never learned from."""
@@ -17,15 +15,3 @@ def known_labels(labels: DataFrame, label: str, id_col: str = "doc_id") -> DataF
     """``(id_col, label)`` of all labelled documents that are not held out, a row for each."""
     return (labels.filter(~held_out(id_col) & F.col(label).isin(0, 1)).groupBy(id_col)
             .agg(F.max(F.col(label).cast("int")).alias("label")))
-
-
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: int, scratch: Scratch,
-                   id_col: str = "doc_id", columns: tuple[str, ...] = ("text",)) -> DataFrame:
-    """``(label, *columns)`` of at most ``most`` labelled documents that are not held out.
-
-    The documents are drawn by a hash of their ids, so the draw is the same every time.
-    """
-    chosen = known_labels(labels, label, id_col).orderBy(F.xxhash64(id_col), id_col).limit(most)
-    # ``most`` rows of two numbers: small by its parameter.
-    texts = docs.select(id_col, *columns)
-    return scratch.save(texts.join(F.broadcast(chosen), id_col).select("label", *columns), "training")

@@ -7,8 +7,9 @@ linear score an interaction for every pair of features, given by the product of
 factors. All pairs are summed in linear time, because the sum over pairs is half of (the
 square of the sum minus the sum of squares).
 
-The model is fitted on a bounded sample of labelled documents, where the job is started,
-and travels with the tasks that score all texts.
+The model is learned from every labelled document that is not held out. They are dealt out to groups
+of bounded size, one machine is fitted to each group from the same start, and the weights of all
+machines are averaged. The average travels with the tasks that score all texts.
 
 Defined results: null and empty texts are scored by their statistics alone. Null metadata
 has a range of its own. Without labels of both kinds every document scores 1.
@@ -24,12 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.labelled import held_out, training_texts
-from tabscore.llm.scratch import Scratch
+from tabscore.llm.labelled import held_out, known_labels
 from tabscore.llm.text_arrays import slices, text_bytes, word_hashes
 from tabscore.sources.tables import read_table
 
-TRAINING_DOCUMENTS = 8000
+GROUP = 8000  # documents that one machine is fitted to
 THRESHOLD = 0.5
 _WORDS = 1 << 14  # hashed word features
 _RANGES = 24  # per statistic
@@ -119,8 +119,27 @@ class FactorisationMachine:
                 self.bias -= rate * float(error.sum())
 
 
-def fit_quality(training: DataFrame, metadata: tuple[str, ...] = ()) -> FactorisationMachine | None:
-    """A model from ``training(label, text, *metadata)``; None without labels of both kinds."""
+def _fit_group(rows: pa.Table, size: int) -> pa.Table:
+    """The weights of the features that ``rows(label, feature, value)`` hold; those of -1 are the bias."""
+    rows = rows.sort_by([("label", "ascending"), ("feature", "ascending"), ("value", "ascending")])
+    packed = [np.frombuffer(v, np.int32) for v in rows["feature"].to_pylist()]
+    feature = np.concatenate(packed)
+    value = np.frombuffer(b"".join(rows["value"].to_pylist()), np.float32).astype(np.float64)
+    model = FactorisationMachine(size)
+    model.fit(np.repeat(np.arange(len(packed)), [len(f) for f in packed]), feature, value,
+              rows["label"].to_numpy().astype(np.float64))
+    used = np.unique(feature)
+    weights = np.concatenate([np.full((1, 1 + _FACTORS), model.bias), model.table[used]])
+    return pa.table([pa.array(np.concatenate([[-1], used])), *map(pa.array, weights.T.copy())],
+                    ["feature", *(f"w{i}" for i in range(1 + _FACTORS))])
+
+
+def fit_quality(training: DataFrame, metadata: tuple[str, ...] = (), group: int = GROUP) -> FactorisationMachine | None:
+    """A model from all rows of ``training(label, draw, text, *metadata)``; None without labels of both kinds.
+
+    ``draw`` is a hash that deals the rows out to groups of about ``group``."""
+    size = _WORDS + (_KINDS + 3 + len(metadata)) * _RANGES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             owner, feature, value, _ = features(batch.column("text"), [batch.column(c) for c in metadata])
@@ -128,16 +147,24 @@ def fit_quality(training: DataFrame, metadata: tuple[str, ...] = ()) -> Factoris
             packed = [[v[a:b].astype(kind).tobytes() for a, b in zip(ends[:-1], ends[1:])]
                       for v, kind in ((feature, np.int32), (value, np.float32))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), *(pa.array(p, pa.binary()) for p in packed)], ["label", "feature", "value"])
+                [batch.column("part"), batch.column("label"), *(pa.array(p, pa.binary()) for p in packed)],
+                ["part", "label", "feature", "value"])
 
-    rows = training.mapInArrow(run, "label int, feature binary, value binary").orderBy("label", "feature").collect()
-    label = np.array([r["label"] for r in rows], dtype=np.float64)
-    if len(set(label)) < 2:
+    labels = dict(training.groupBy("label").count().collect())
+    if len(labels) < 2:
         return None
-    feature = [np.frombuffer(r["feature"], np.int32) for r in rows]
-    value = np.concatenate([np.frombuffer(r["value"], np.float32) for r in rows]).astype(np.float64)
-    model = FactorisationMachine(_WORDS + (_KINDS + 3 + len(metadata)) * _RANGES)
-    model.fit(np.repeat(np.arange(len(rows)), [len(f) for f in feature]), np.concatenate(feature), value, label)
+    groups = -(-sum(labels.values()) // group)
+    weights = [f"w{i}" for i in range(1 + _FACTORS)]
+    found = (training.withColumn("part", F.pmod("draw", F.lit(groups)))
+             .mapInArrow(run, "part bigint, label int, feature binary, value binary")
+             .repartition(groups, "part").groupBy("part")
+             .applyInArrow(lambda rows: _fit_group(rows, size), "feature bigint, " + ", ".join(f"{w} double" for w in weights))
+             .groupBy("feature").agg(*[F.avg(w).alias(w) for w in weights]).toPandas())  # a row per feature at most
+    # Averages differ in their last digits from run to run.
+    table = found[weights].to_numpy().round(9)
+    feature, model = found["feature"].to_numpy(), FactorisationMachine(size)
+    model.table[feature[feature >= 0]] = table[feature >= 0]
+    model.bias = float(table[feature < 0][0, 0])
     return model
 
 
@@ -159,11 +186,12 @@ def score_quality(docs: DataFrame, model: FactorisationMachine | None, id_col: s
         F.col("id").alias(id_col), "score")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
-                   metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
-    """Learn from ``labels.quality`` outside the held-out documents, and score all ``docs``."""
-    scratch = Scratch(docs.sparkSession, "quality")
-    training = training_texts(docs, labels, "quality", most, scratch, columns=("text", *metadata))
+def quality_scores(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
+    """Learn from ``labels.quality`` of all documents that are not held out, and score all ``docs``."""
+    known = known_labels(labels, "quality")
+    # Both tables grow alike, so neither is copied to every task.
+    training = docs.select("doc_id", "text", *metadata).join(known.hint("merge"), "doc_id").select(
+        "label", F.xxhash64("doc_id", "text").alias("draw"), "text", *metadata)
     return score_quality(docs, fit_quality(training, metadata), metadata=metadata)
 
 

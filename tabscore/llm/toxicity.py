@@ -5,7 +5,7 @@ or sign may stand for the letters it looks like (``1d10t``), a repeated letter f
 of it (``stuuupid``). The Viterbi algorithm finds the most likely path under a character
 trigram model, which is counted over all documents. Separators between single letters stand
 for nothing or for the end of a word (``a n i d i o t``); the most likely words decide,
-counted over the documents that are not held out. A sign at the edge of a word may be
+counted over all documents too. A sign at the edge of a word may be
 a letter or punctuation (``a$$``, ``stupid$$$``), and a doubled letter may be meant, so a word
 can have several spellings. Its strongest one is scored.
 
@@ -357,8 +357,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of all ``docs``, learned from
     ``labels.toxic`` of all documents that are not held out."""
     known = known_labels(labels, "toxic")
-    restorer = Restorer(trigram_counts(docs.select("text")), word_counts(docs.filter(~held_out()).select("text")))
-    evidence = count_evidence(docs.select("doc_id", "text").join(known, "doc_id").select("label", "text"), restorer)
+    restorer = Restorer(trigram_counts(docs.select("text")), word_counts(docs.select("text")))
+    # Both tables grow alike, so neither is copied to every task.
+    training = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select("label", "text")
+    evidence = count_evidence(training, restorer)
     if evidence is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     scratch = Scratch(docs.sparkSession, "toxicity")

@@ -122,6 +122,30 @@ def test_toxicity_is_learned_from_every_labelled_document(spark):
     assert all((r["score"] >= toxicity.THRESHOLD) == (r["doc_id"] in last) for r in scores)
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    from pyspark.sql import functions as F
+
+    # Made up for the test: of 32,000 documents the 500 with the highest hashes are bad.
+    ids = spark.range(32_000).select(F.col("id").alias("doc_id"))
+    last = {r["doc_id"] for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(500).collect()}
+    good = ~F.col("doc_id").isin(last)
+    docs = ids.select("doc_id", F.when(good, "what a day it is").otherwise("what a zorbleck it is").alias("text"),
+                      F.lit(20).alias("n_chars"))
+    scores = quality.quality_scores(docs, ids.select("doc_id", good.cast("int").alias("quality"))).collect()
+    assert len(scores) == 32_000
+    assert all((r["score"] < quality.THRESHOLD) == (r["doc_id"] in last) for r in scores)
+
+
+def test_words_are_counted_over_all_documents(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    seen = []
+    monkeypatch.setattr(toxicity, "word_counts", lambda texts: seen.append(texts.count()) or {})
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a day").alias("text"))
+    toxicity.toxicity_scores(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+    assert seen == [300]
+
+
 def restorer_of(*words):
     counts = np.zeros((28, 28, 28))
     for word in words * 50:
