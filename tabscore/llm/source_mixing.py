@@ -126,7 +126,8 @@ def training_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
     mixed = mix_sources(rows.select("row", *(F.col("doc")[c].alias(c) for c in (id_col, source_col, text_col))),
                         id_col, source_col, text_col, row=F.col("row"), **options)
     uses = mixed.filter("passes > 0").select("row", F.explode("positions").alias("position"))
-    return rows.join(uses, "row").orderBy("position", "row").select("doc.*")
+    # Both tables grow alike, so neither is copied to every task.
+    return rows.join(uses.hint("merge"), "row").orderBy("position", "row").select("doc.*")
 
 
 def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:

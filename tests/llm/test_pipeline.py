@@ -61,3 +61,8 @@ def test_the_training_order_reaches_the_token_ids(spark, docs, folder, tmp_path)
     assert [r.doc_id for r in tokens.orderBy("position").collect()] == order
     assert tokens.select("position").distinct().count() == len(order)
     assert STAGES["byte-pair encoding"](spark, docs, folder).count() == docs.count()
+
+
+def test_the_mix_never_copies_a_table_that_grows_to_every_task(docs, capsys):
+    source_mixing.training_order(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out
