@@ -28,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ _BUCKETS = 1 << 18  # hashed words and beginnings of words
 _BEGINNINGS = (4, 5, 6)
 _PRIOR = 4.0  # documents' worth of doubt about each word
 _DOUBT = 0.1  # holds the weights of the score near zero
-_REMEMBERED = 250_000  # words as written, by each task
+_REMEMBERED = 500_000  # words as written, by each task
 _COMMON = 10_000  # a word is known if one in so many documents holds it, and two at least
 _LONGEST_KNOWN = 32  # letters; longer words are found as unknown ones
 
@@ -54,6 +55,7 @@ _SYMBOLS = 28  # end of a word, a to z, any other letter
 _PUNCTUATION = "".join(mark for mark in _EDGE if mark not in LOOKALIKES)
 _LETTER, _SIGN = re.compile(r"[^\W\d_]"), re.compile(r"[0-9@$!|+€]|([^\W\d_])\1")
 _REPEATED, _CHANGED = re.compile(r"(.)\1"), re.compile(r"[0-9@$!|+€]|(.)\1\1")
+_SIGNS = np.array([ord(sign) for sign in LOOKALIKES], dtype="<u4")
 _PIECE = re.compile(r"(?:([a-z])(?!\1))+|(.)\2*", re.DOTALL)  # letters that stand alone, or a run of one sign
 _RUN = re.compile(r"(.)\1+")
 _SPACED = re.compile(r"""(?<![^\s"'(\[])[\w@$!|+€](?:[ .\-_*][\w@$!|+€]){3,}(?=[.,;:!?"')\]]*(?:\s|$))""")
@@ -160,7 +162,7 @@ class Restorer:
         """The word in lower case without marks at its edges, and what it may be a disguise of."""
         word = word.lower()
         found = {word.strip(_EDGE): None}
-        if _LETTER.search(word) and _SIGN.search(word):
+        if _SIGN.search(word) and _LETTER.search(word):
             for part in dict.fromkeys(word.strip(marks) for marks in (_PUNCTUATION, _PUNCTUATION + "!", _EDGE)):
                 if _SIGN.search(part):
                     found[self.decode(part)] = None
@@ -168,6 +170,17 @@ class Restorer:
                         found[self.decode(part, doubled=True)] = None
         return tuple(found)
 
+    def all_spellings(self, words: list[str]) -> list[tuple[str, ...]]:
+        """The :meth:`spellings` of each word; words without signs or repeated letters have only one."""
+        lower = "\n".join(words).lower()
+        letters = np.frombuffer(lower.encode("utf-32-le"), dtype="<u4")
+        marked = np.isin(letters, _SIGNS)
+        marked[1:] |= letters[1:] == letters[:-1]
+        several = np.zeros(len(words) + 1, dtype=bool)
+        several[np.searchsorted(np.flatnonzero(letters == ord("\n")), np.flatnonzero(marked))] = True
+        return [self.spellings(word) if more else (word.strip(_EDGE),)
+                for word, more in zip(lower.split("\n"), several[:len(words)].tolist())]
+
     def split(self, letters: str) -> list[str]:
         """The most likely words that ``letters`` are made of; an unknown word is less likely
         by a factor of ten for each letter."""
@@ -211,8 +224,10 @@ def _may_be_spaced(texts: pa.Array) -> np.ndarray:
 def _keys(word: str) -> list[int]:
     """Buckets of the word and its beginnings."""
     data = word.encode()
-    whole, size = zlib.crc32(b"=" + data) % _BUCKETS, len(data)
-    return [whole] + [zlib.crc32(data[:n]) % _BUCKETS if size >= n else whole for n in _BEGINNINGS]
+    size, whole = len(data), zlib.crc32(b"=" + data) % _BUCKETS
+    if size < _BEGINNINGS[0]:
+        return [whole] * (1 + len(_BEGINNINGS))
+    return [whole, *[zlib.crc32(data[:n]) % _BUCKETS if size >= n else whole for n in _BEGINNINGS]]
 
 
 def _buckets(words: Collection[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:
@@ -250,12 +265,36 @@ class Evidence(NamedTuple):
         return np.stack(rows)
 
 
-def summary(evidence: np.ndarray) -> np.ndarray:
-    """For each row: the two strongest words, all clear evidence together, and the number of words."""
-    rows, words = evidence.shape
-    top = np.partition(np.concatenate([evidence, np.zeros((rows, 2))], axis=1), -2, axis=1)[:, -2:]
-    return np.column_stack([top[:, 1], top[:, 0], np.log1p(np.maximum(evidence - 1, 0).sum(axis=1)),
-                            np.full(rows, np.log1p(words))])
+def summary(text: np.ndarray, evidence: np.ndarray, texts: int) -> np.ndarray:
+    """For each of ``texts`` texts: its two strongest words, all clear evidence together, and the
+    number of words. Word ``i`` stands in text ``text[i]`` and has ``evidence[i]``."""
+    def strongest(values: np.ndarray) -> np.ndarray:
+        top = np.zeros(texts)
+        np.maximum.at(top, text, values)
+        return top
+
+    first = strongest(evidence)
+    found = np.flatnonzero(evidence == first[text])
+    _, one = np.unique(text[found], return_index=True)
+    others = evidence.copy()
+    others[found[one]] = 0
+    clear = np.bincount(text, np.maximum(evidence - 1, 0), texts)
+    return np.column_stack([first, strongest(others), np.log1p(clear), np.log1p(np.bincount(text, minlength=texts))])
+
+
+def _distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All words as written, and the pairs of a text and a word in it, each once, as places in both."""
+    split = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+    coded = pc.list_flatten(split).dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    code, text = coded.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
+    if "" in words:  # beside white space at the ends of a text
+        there = code != words.index("")
+        code, text = code[there], text[there]
+    pairs = np.sort(text * np.int64(len(words)) + code)
+    first = np.ones(len(pairs), dtype=bool)
+    first[1:] = pairs[1:] != pairs[:-1]
+    return words, *np.divmod(pairs[first], max(1, len(words)))
 
 
 def _document_words(
@@ -274,11 +313,12 @@ def count_evidence(training: DataFrame, restorer: Restorer) -> Evidence | None:
         seen = np.zeros((2, _BUCKETS), dtype=np.int64)
         known: dict[str, tuple[int, ...]] = {}  # buckets of words as written
         for batch in slices(batches, "text"):
-            if len(known) > _REMEMBERED:
+            if len(known) > _REMEMBERED // 2:  # buckets take room too
                 known.clear()
-            for label, (words, spaced) in zip(batch.column("label").to_pylist(), _document_words(batch, restorer)):
-                for word in words.difference(known):
-                    known[word] = tuple(buckets(restorer.spellings(word)))
+            documents = list(_document_words(batch, restorer))
+            new = list(set().union(*(words for words, _ in documents)).difference(known))
+            known.update((word, tuple(buckets(found))) for word, found in zip(new, restorer.all_spellings(new)))
+            for label, (words, spaced) in zip(batch.column("label").to_pylist(), documents):
                 found = set().union(*map(known.__getitem__, words), *map(buckets, spaced))
                 seen[label, list(found)] += 1
         bucket = np.flatnonzero(seen.sum(axis=0))
@@ -306,17 +346,20 @@ def summarise(docs: DataFrame, evidence: Evidence, restorer: Restorer,
         for batch in slices(batches, "text"):
             if len(known) > _REMEMBERED:
                 known, table = {}, np.empty((3, 0))
-            documents = list(_document_words(batch, restorer))
-            new = list(set().union(*(words for words, _ in documents)).difference(known))
+            texts = batch.column("text")
+            words, text, word = _distinct_words(texts)
+            new = [w for w in words if w not in known]
             known.update(zip(new, range(len(known), len(known) + len(new))))
-            table = np.concatenate([table, evidence.of([restorer.spellings(w) for w in new])], axis=1)
-            rows = []
-            for words, spaced in documents:
-                values = table[:, np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
-                rows.append(summary(np.concatenate([values, evidence.of(spaced)], axis=1) if spaced else values))
-            columns = np.stack(rows, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(list(c), pa.list_(pa.float64())) for c in columns)], ["id", *names])
+            table = np.concatenate([table, evidence.of(restorer.all_spellings(new))], axis=1)
+            values = table[:, np.fromiter(map(known.__getitem__, words), np.int64, len(words))][:, word]
+            spaced = [(i, spellings) for i in np.flatnonzero(_may_be_spaced(texts)).tolist()
+                      for spellings in restorer.spaced(texts[i].as_py())]
+            if spaced:
+                text = np.concatenate([text, [i for i, _ in spaced]])
+                values = np.concatenate([values, evidence.of([spellings for _, spellings in spaced])], axis=1)
+            columns = [pa.FixedSizeListArray.from_arrays(summary(text, v, len(texts)).ravel(), 4).cast(
+                pa.list_(pa.float64())) for v in values]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *names])
 
     kinds = ", ".join(f"{name} array<double>" for name in names)
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

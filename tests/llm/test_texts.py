@@ -171,3 +171,21 @@ def test_spaced_words_are_told_apart():
                         "y o u b l a r g l o s e r": ["you", "blarg", "loser"]}.items():
         found = restorer.spaced(text)
         assert len(found) == len(words) and all(word in spellings for word, spellings in zip(words, found))
+
+
+def test_words_spelled_together_are_spelled_as_one_by_one():
+    restorer = restorer_of("stupid", "idiot", "letter")
+    # Made up for the test: disguised, doubled, foreign and plain words.
+    written = ["1d10t", "stuuupid!!", "a$$", "Letter,", "plain", "...", "Éé", "ΣΑΣ", "İI", "€uro", "42"]
+    assert restorer.all_spellings(written) == [restorer.spellings(word) for word in written]
+    assert restorer.all_spellings([]) == []
+
+
+def test_each_distinct_word_of_a_text_is_found_once():
+    import pyarrow as pa
+
+    texts = [" a  b a", None, "", "b\u2003c\x1cb", "  "]
+    words, text, word = toxicity._distinct_words(pa.array(texts))
+    assert sorted((i, words[w]) for i, w in zip(text.tolist(), word.tolist())) == [
+        (0, "a"), (0, "b"), (3, "b"), (3, "c")]
+    assert not len(toxicity._distinct_words(pa.array([None, ""]))[1])
