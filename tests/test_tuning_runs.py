@@ -22,3 +22,13 @@ def test_tuning_leaves_the_shared_cache_alone(spark, sf0001):
         before = spark._jsc.sc().getPersistentRDDs().size()
         training.cross_validate(train, training.DECISION_TREE)
         assert spark._jsc.sc().getPersistentRDDs().size() == before
+
+
+def test_forests_remember_nodes_and_grow_the_same_trees(spark, sf0001):
+    settings = {"numTrees": 5, "maxDepth": 10}
+    with models.train_test_rows(models._clean(spark, sf0001)) as (train, _):
+        forests = [training.fit_pipeline(train, training.RANDOM_FOREST, settings | more).stages[-1]
+                   for more in ({}, {"cacheNodeIds": False})]
+    assert [forest.getCacheNodeIds() for forest in forests] == [True, False]
+    kept, plain = (forest.toDebugString.split("\n", 1)[1] for forest in forests)
+    assert kept == plain
