@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     train.add_argument("--folds", type=int, default=3)
     train.add_argument("--test-fraction", type=float, default=0.2)
     train.add_argument("--parallelism", type=int, default=4, help="models fitted at a time in each family")
-    train.add_argument("--partitions", type=int, default=8, help="tasks that share one fit; raise it for large tables")
+    train.add_argument("--partitions", type=int, help="tasks that share one fit (default: more for larger tables)")
     args = parser.parse_args(argv)
 
     available = jobs()

@@ -32,3 +32,20 @@ def test_forests_remember_nodes_and_grow_the_same_trees(spark, sf0001):
     assert [forest.getCacheNodeIds() for forest in forests] == [True, False]
     kept, plain = (forest.toDebugString.split("\n", 1)[1] for forest in forests)
     assert kept == plain
+
+
+def test_models_fitted_on_shared_vectors_are_those_of_the_whole_pipeline(spark, sf0001):
+    with models.train_test_rows(models._clean(spark, sf0001)) as (train, test):
+        with training.prepared_rows(train, test) as rows:
+            for family, settings in ((training.RANDOM_FOREST, {"numTrees": 5, "maxDepth": 5}),
+                                     (training.DECISION_TREE, {"maxDepth": 5, "minInstancesPerNode": 1})):
+                shared, whole = rows.fit(family, settings), training.fit_pipeline(train, family, settings)
+                trees = [model.stages[-1].toDebugString.split("\n", 1)[1] for model in (shared, whole)]
+                assert trees[0] == trees[1]
+                assert rows.f1(shared) == training.evaluate_f1(whole, test)
+
+
+def test_large_tables_get_more_partitions_and_fewer_fits_at_a_time(spark):
+    assert models.partitions_for(spark.range(1000)) == models.PARTITIONS
+    assert models.partitions_for(spark.range(10_000_001)) == 21
+    assert [training.fits_at_a_time(rows, 12) for rows in (0, 1_000_000, 8_000_000, 100_000_000)] == [12, 12, 2, 1]
